@@ -32,3 +32,17 @@ def iso_text(ts: str | Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant, in UTC."""
     return F.to_date(_c(ts))
+
+
+def as_utc(value):
+    """A parameter datetime as a UTC-aware value; naive datetimes are read as UTC."""
+    from datetime import datetime, timezone
+
+    if isinstance(value, datetime):
+        return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value.astimezone(timezone.utc)
+    return value
+
+
+def ts_lit(value) -> Column:
+    """Timestamp literal for an instant given as a (naive = UTC) datetime."""
+    return F.lit(as_utc(value)).cast("timestamp")

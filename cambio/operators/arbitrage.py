@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from cambio.functions.cycles import cycle_product, cycle_value, flow_step
 from cambio.functions.tickers import has_ticker_form, make_ticker
+from cambio.functions.timefmt import ts_lit
 from cambio.operators import graph
 
+#: Decimal type for exact sums of prices (6 significant digits, any magnitude).
+EXACT = "decimal(38,18)"
+
 
 def mean_close(bars: DataFrame) -> DataFrame:
     """Row count, non-NULL close count and plain mean close per ticker, over all rows."""
@@ -26,14 +30,19 @@ def mean_rates(
 ) -> DataFrame:
     """Mean non-NULL close per ticker-form ticker, optionally over ``start <= time < end``.
 
-    A ticker without any close in range has no rate (no row).
+    A ticker without any close in range has no rate (no row).  The mean is taken
+    in exact decimal arithmetic (``rate_exact``), so it does not depend on the order
+    in which partitions are summed; ``rate`` is that mean as a double.
     """
     bars = current.where(has_ticker_form("ticker") & F.col("closing_price").isNotNull())
     if start is not None:
-        bars = bars.where(F.col("time") >= F.lit(start))
+        bars = bars.where(F.col("time") >= ts_lit(start))
     if end is not None:
-        bars = bars.where(F.col("time") < F.lit(end))
-    return bars.groupBy("ticker").agg(F.avg("closing_price").alias("rate"))
+        bars = bars.where(F.col("time") < ts_lit(end))
+    exact = F.avg(F.col("closing_price").cast(EXACT)).alias("rate_exact")
+    return bars.groupBy("ticker").agg(exact).select(
+        "ticker", F.col("rate_exact").cast("double").alias("rate"), "rate_exact"
+    )
 
 
 def rated_cycles(rates: DataFrame) -> DataFrame:
@@ -68,18 +77,22 @@ def top_arbitrage(rates: DataFrame, k: int = 3) -> DataFrame:
 
 
 def _leg_rates(triplet_legs: DataFrame, rates: DataFrame) -> DataFrame:
-    r = rates.select("ticker", "rate")
+    r = rates.select("ticker", "rate", "rate_exact")
     out = triplet_legs
     for i in (1, 2, 3):
         out = out.join(
-            r.withColumnRenamed("ticker", f"leg{i}").withColumnRenamed("rate", f"rate{i}"),
+            r.select(
+                F.col("ticker").alias(f"leg{i}"),
+                F.col("rate").alias(f"rate{i}"),
+                F.col("rate_exact").alias(f"exact{i}"),
+            ),
             f"leg{i}",
             "left",
         )
     return out
 
 
-def triplet_mean_rates(universe: DataFrame, rates: DataFrame) -> DataFrame:
+def _triplet_rates(universe: DataFrame, rates: DataFrame) -> DataFrame:
     """Both directed cycles of every currency triplet with the mean rate of each leg.
 
     ``forward`` runs c1 -> c2 -> c3 -> c1 and ``reverse`` c1 -> c3 -> c2 -> c1.
@@ -98,11 +111,19 @@ def triplet_mean_rates(universe: DataFrame, rates: DataFrame) -> DataFrame:
         make_ticker("c2", "c1").alias("leg3"),
     )
     both = _leg_rates(fwd.unionByName(rev), rates)
-    return both.select(
-        "c1", "c2", "c3", "direction", "rate1", "rate2", "rate3",
-        (F.col("rate1").isNotNull() & F.col("rate2").isNotNull() & F.col("rate3").isNotNull()).alias(
-            "legs_present"
-        ),
+    return both.withColumn(
+        "legs_present",
+        F.col("rate1").isNotNull() & F.col("rate2").isNotNull() & F.col("rate3").isNotNull(),
+    )
+
+
+def triplet_mean_rates(universe: DataFrame, rates: DataFrame) -> DataFrame:
+    """Both directed cycles of every currency triplet with the mean rate of each leg.
+
+    ``forward`` runs c1 -> c2 -> c3 -> c1 and ``reverse`` c1 -> c3 -> c2 -> c1.
+    """
+    return _triplet_rates(universe, rates).select(
+        "c1", "c2", "c3", "direction", "rate1", "rate2", "rate3", "legs_present"
     )
 
 
@@ -113,16 +134,21 @@ def cycle_values(triplet_rates: DataFrame) -> DataFrame:
     )
 
 
-def conversion_flow(triplet_rates: DataFrame) -> DataFrame:
-    """The three conversion steps of each directed cycle as text; empty if a leg is missing."""
+def conversion_flow(universe: DataFrame, rates: DataFrame) -> DataFrame:
+    """The three conversion steps of each directed cycle as text; empty if a leg is missing.
+
+    Rates are printed from the exact decimal means, so a mean that falls on a half
+    rounds away from zero whatever order its closes were summed in.
+    """
+    triplet_rates = _triplet_rates(universe, rates)
     fwd = F.col("direction") == "forward"
     first = (F.col("c1"), F.when(fwd, F.col("c2")).otherwise(F.col("c3")))
     second = (first[1], F.when(fwd, F.col("c3")).otherwise(F.col("c2")))
     third = (second[1], F.col("c1"))
     steps = F.array(
-        flow_step(first[0], first[1], "rate1"),
-        flow_step(second[0], second[1], "rate2"),
-        flow_step(third[0], third[1], "rate3"),
+        flow_step(first[0], first[1], "exact1"),
+        flow_step(second[0], second[1], "exact2"),
+        flow_step(third[0], third[1], "exact3"),
     )
     return triplet_rates.select(
         "c1", "c2", "c3", "direction",
@@ -169,5 +195,5 @@ def make_ticker_table(universe: DataFrame, bars: DataFrame) -> DataFrame:
 def stamp(top: DataFrame, as_of: datetime) -> DataFrame:
     """Stamp every row of a ranking with one ``created_at``."""
     return top.select(
-        "ticker1", "ticker2", "ticker3", "arbitrage_value", F.lit(as_of).cast("timestamp").alias("created_at")
+        "ticker1", "ticker2", "ticker3", "arbitrage_value", ts_lit(as_of).alias("created_at")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cambio import schemas
-from cambio.functions.timefmt import utc_date
+from cambio.functions.timefmt import as_utc, ts_lit, utc_date
 
 
 def filter_ticker(bars: DataFrame, ticker: str) -> DataFrame:
@@ -30,15 +30,15 @@ def filter_recent(
 
     ``same_day`` also requires the UTC date of ``time`` to equal that of ``as_of``.
     """
-    out = bars.where(F.col("time") >= F.lit(as_of - lookback))
+    out = bars.where(F.col("time") >= ts_lit(as_utc(as_of) - lookback))
     if same_day:
-        out = out.where(utc_date("time") == F.lit(as_of.date()))
+        out = out.where(utc_date("time") == F.lit(as_utc(as_of).date()))
     return out
 
 
 def filter_time_range(bars: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Half-open range ``start <= time < end``."""
-    return bars.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+    return bars.where((F.col("time") >= ts_lit(start)) & (F.col("time") < ts_lit(end)))
 
 
 def select_features(bars: DataFrame) -> DataFrame:

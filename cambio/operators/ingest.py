@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambio.functions.timefmt import utc_date
+from cambio.functions.timefmt import ts_lit, utc_date
 from cambio.operators.dedupe import keep_best, latest_landing, newest_first
 from cambio.operators.filters import filter_recent
 from cambio.sources.landing import accepted, normalize_bars
@@ -26,7 +26,7 @@ def poll_bars(
 
     Each (ticker, time) keeps the landing received last before ``as_of``.
     """
-    landed = raw.where(F.col("received_at") <= F.lit(as_of))
+    landed = raw.where(F.col("received_at") <= ts_lit(as_of))
     bars = filter_recent(normalize_bars(accepted(landed)), as_of, lookback, same_day)
     return latest_landing(bars)
 

@@ -65,7 +65,8 @@ def cycle_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arbitrage.conversion_flow(triplet_mean_rates(spark, data_dir))
+    universe = graph.currency_universe(stored_hourly(spark, data_dir))
+    return arbitrage.conversion_flow(universe, arbitrage.mean_rates(current_hourly(spark, data_dir)))
 
 
 def make_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,17 +44,20 @@ def models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scalar(df: DataFrame, expr: Column):
     """One aggregate value computed by Spark and returned to the caller."""
-    value = df.agg(expr.alias("v")).first()["v"]
-    if isinstance(value, datetime) and value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return value
+    return df.agg(expr.alias("v")).first()["v"]
+
+
+def instant(df: DataFrame, expr: Column) -> datetime:
+    """One aggregate timestamp as a UTC-aware datetime, independent of local zones."""
+    micros = scalar(df, F.unix_micros(expr))
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
 def latest_write(bars: DataFrame) -> datetime:
     """Default ``as_of`` of jobs run after the newest ingest: the latest ``created_at``."""
-    return scalar(bars, F.max("created_at"))
+    return instant(bars, F.max("created_at"))
 
 
 def after_newest_bar(bars: DataFrame, grain: timedelta) -> datetime:
     """Default ``as_of`` just after the newest bar closes: ``max(time) + grain``."""
-    return scalar(bars, F.max("time")) + grain
+    return instant(bars, F.max("time")) + grain

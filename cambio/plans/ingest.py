@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio import schemas
 from cambio.functions.tickers import split_ticker_columns
-from cambio.functions.timefmt import epoch_ms_to_time, iso_text, utc_date
+from cambio.functions.timefmt import epoch_ms_to_time, iso_text, ts_lit, utc_date
 from cambio.operators import aligned, graph, ingest, resample
 from cambio.plans.common import hourly_landings, minute_landings, scalar, stored_hourly
 from cambio.session import run_folder
@@ -54,7 +54,7 @@ def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _default_poll_time(raw: DataFrame, grain: timedelta) -> datetime:
     """Just after the newest accepted bar closes."""
     newest = scalar(landing.accepted(raw), F.max("timestamp"))
-    return datetime(1970, 1, 1) + timedelta(milliseconds=newest) + grain
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=newest) + grain
 
 
 def run_poll(
@@ -66,7 +66,7 @@ def run_poll(
     same_day: bool,
 ) -> DataFrame:
     """Quarantine the rejects, append the poll's bars by UTC date, return what was appended."""
-    landed = raw.where(F.col("received_at") <= F.lit(as_of))
+    landed = raw.where(F.col("received_at") <= ts_lit(as_of))
     folder = run_folder(spark, name)
     sinks.write_quarantine(landing.reject_bad_rows(landed)[1], f"{folder}/quarantine")
     sinks.append_partitioned_by_date(ingest.poll_bars(landed, as_of, lookback, same_day), f"{folder}/bars")
@@ -88,7 +88,7 @@ def filter_recent_same_day_as_written(
     """The minute poll cut at the start of the poll's UTC day, as the original polls were."""
     raw = minute_landings(spark, data_dir)
     as_of = as_of or _default_poll_time(raw, MINUTE)
-    landed = raw.where(F.col("received_at") <= F.lit(as_of))
+    landed = raw.where(F.col("received_at") <= ts_lit(as_of))
     return ingest.poll_bars(landed, as_of, lookback, same_day=True)
 
 
