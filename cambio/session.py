@@ -32,3 +32,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/cambio/{name}/{uuid.uuid4().hex}"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The package is zipped in memory, written once per session to the shared
+    checkpoint folder through the Hadoop file system API, and added with
+    ``addPyFile``.  Clusters that install the package on their executors can skip
+    this by setting ``cambio.shipCode`` to ``false``.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    if spark.conf.get("cambio.shipCode", "true").lower() == "false":
+        return
+    if spark.conf.get("cambio.shippedCode", None):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/cambio/code/cambio-{digest}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("cambio.shippedCode", target)
