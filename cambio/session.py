@@ -19,13 +19,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, lineage cuts and job outputs all live under it, so they
     survive the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared folder; give it a fresh scratch one.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="cambio-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
