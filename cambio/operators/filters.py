@@ -89,3 +89,18 @@ def daily_close(current: DataFrame, start=None, end=None) -> DataFrame:
     return bars.groupBy("ticker", "day").agg(
         F.max_by("closing_price", "time").alias("close"), F.max("time").alias("last_time")
     )
+
+
+def pivot_close(current: DataFrame, tickers: Sequence[str]) -> DataFrame:
+    """Time-by-ticker matrix of closes, one column per ticker in the given order.
+
+    The ticker list is passed to ``pivot``, so Spark plans one aggregation and runs
+    no extra job to discover the column values.
+    """
+    wanted = list(dict.fromkeys(tickers))
+    return (
+        filter_tickers(current, wanted)
+        .groupBy("time")
+        .pivot("ticker", wanted)
+        .agg(F.max("closing_price"))
+    )

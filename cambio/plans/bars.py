@@ -64,3 +64,8 @@ def price_series(spark: SparkSession, data_dir: str, tickers: Sequence[str] | No
 def daily_close(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     return filters.daily_close(current_hourly(spark, data_dir), start, end)
 
+
+
+def pivot_close(spark: SparkSession, data_dir: str, tickers: Sequence[str] = DEFAULT_TRIANGLE) -> DataFrame:
+    """Closes of a triangle's legs side by side at each time, one column per ticker."""
+    return filters.pivot_close(current_hourly(spark, data_dir), tickers)

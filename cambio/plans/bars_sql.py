@@ -67,3 +67,11 @@ MEAN_CLOSE_SQL = """
 SELECT ticker, count(*) AS n_rows, count(closing_price) AS n_close,
        avg(closing_price) AS mean_close
 FROM fx_hourly_bars GROUP BY ticker"""
+
+PIVOT_CLOSE_SQL = f"""
+WITH {CURRENT_BARS_CTE}
+SELECT time,
+       max(CASE WHEN ticker = 'C:EURUSD' THEN closing_price END) AS "C:EURUSD",
+       max(CASE WHEN ticker = 'C:USDJPY' THEN closing_price END) AS "C:USDJPY",
+       max(CASE WHEN ticker = 'C:JPYEUR' THEN closing_price END) AS "C:JPYEUR"
+FROM current WHERE ticker IN ('C:EURUSD', 'C:USDJPY', 'C:JPYEUR') GROUP BY time"""

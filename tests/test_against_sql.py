@@ -25,6 +25,7 @@ CASES = {
     "daily_close": (B.daily_close, BS.DAILY_CLOSE_SQL),
     "filter_time_range": (B.filter_time_range, BS.FILTER_TIME_RANGE_SQL),
     "mean_close": (A.mean_close, BS.MEAN_CLOSE_SQL),
+    "pivot_close": (B.pivot_close, BS.PIVOT_CLOSE_SQL),
     "enumerate_triangles": (A.enumerate_triangles, AS.ENUMERATE_TRIANGLES_SQL),
     "currency_universe": (A.currency_universe, AS.CURRENCY_UNIVERSE_SQL),
     "currency_triplets": (A.currency_triplets, AS.CURRENCY_TRIPLETS_SQL),
