@@ -46,19 +46,23 @@ def _aligned_cycles(current: DataFrame, cycles: DataFrame) -> DataFrame:
     )
 
 
-def align_cycles(current: DataFrame) -> DataFrame:
-    """Smallest-code rotation of every cycle at every time one of its legs has a bar."""
-    cycles = graph.directed_cycles(graph.pair_edges(current))
+def align_cycles(current: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """Smallest-code rotation of every cycle at every time one of its legs has a bar.
+
+    ``edges`` (from ``graph.pair_edges``) may come from a cheaper ticker-only scan
+    of the same table; by default they are derived from ``current``.
+    """
+    cycles = graph.directed_cycles(edges if edges is not None else graph.pair_edges(current))
     return _aligned_cycles(current, cycles)
 
 
-def align_triangle_legs(current: DataFrame) -> DataFrame:
+def align_triangle_legs(current: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Three leg closes of every triangle (all rotations) at each exact time.
 
     A row exists when at least one leg has a current bar; a missing leg, or a bar
     with a NULL close, gives a NULL rate.
     """
-    al = align_cycles(current)
+    al = align_cycles(current, edges)
     return al.select(
         "time", F.inline(F.array(_rotation(1, 2, 3), _rotation(2, 3, 1), _rotation(3, 1, 2)))
     ).select(*_ALIGNED)
@@ -72,9 +76,11 @@ def _rotation(*order: int):
     )
 
 
-def triangle_scan(current: DataFrame, threshold: float = 0.01, formula: str = "product") -> DataFrame:
+def triangle_scan(
+    current: DataFrame, threshold: float = 0.01, formula: str = "product", edges: DataFrame | None = None
+) -> DataFrame:
     """Aligned legs with the round-trip spread and an ``Opportunity`` / ``None`` label."""
-    al = align_triangle_legs(current)
+    al = align_triangle_legs(current, edges)
     s = spread("rate1", "rate2", "rate3", formula)
     return al.select(*_ALIGNED, s.alias("spread")).withColumn(
         "arbitrage_result", opportunity_label("spread", threshold)
@@ -86,26 +92,26 @@ def filter_opportunities(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("arbitrage_result") == "Opportunity")
 
 
-def complete_cycles(current: DataFrame) -> DataFrame:
+def complete_cycles(current: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Cycles (smallest-code rotation) whose three legs all have a close at a time."""
     bars = current.where(F.col("closing_price").isNotNull())
-    return align_cycles(bars).where(
+    return align_cycles(bars, edges).where(
         F.col("rate1").isNotNull() & F.col("rate2").isNotNull() & F.col("rate3").isNotNull()
     )
 
 
-def complete_cycle_scan(current: DataFrame, threshold: float = 0.01) -> DataFrame:
+def complete_cycle_scan(current: DataFrame, threshold: float = 0.01, edges: DataFrame | None = None) -> DataFrame:
     """Every complete cycle at every time, with the product spread and its label."""
-    cc = complete_cycles(current)
+    cc = complete_cycles(current, edges)
     return cc.select(
         "time", "ticker1", "ticker2", "ticker3", "rate1", "rate2", "rate3",
         spread("rate1", "rate2", "rate3").alias("spread"),
     ).withColumn("arbitrage_result", opportunity_label("spread", threshold))
 
 
-def top_cycles_by_time(current: DataFrame, k: int = 3) -> DataFrame:
+def top_cycles_by_time(current: DataFrame, k: int = 3, edges: DataFrame | None = None) -> DataFrame:
     """The ``k`` best complete cycles at each time as four-stop paths."""
-    cc = complete_cycles(current).select(
+    cc = complete_cycles(current, edges).select(
         "time",
         cycle_path("a", "b", "c").alias("path"),
         cycle_product("rate1", "rate2", "rate3").alias("arbitrage_value"),
@@ -118,10 +124,10 @@ def top_cycles_by_time(current: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def best_cycle_series(current: DataFrame) -> DataFrame:
+def best_cycle_series(current: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """The highest complete-cycle value at each time."""
     return (
-        complete_cycles(current)
+        complete_cycles(current, edges)
         .groupBy("time")
         .agg(F.max(cycle_product("rate1", "rate2", "rate3")).alias("value"))
     )

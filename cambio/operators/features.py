@@ -137,15 +137,21 @@ def standardize_targets(examples: DataFrame, stats: DataFrame, n_out: int = N_OU
     return j.withColumn("target_scaled", scaled).drop("target_mean", "target_sd")
 
 
-def training_set(current: DataFrame, block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The whole feature pipeline for every ticker in one lazy plan.
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def training_set(current: DataFrame, block_rows: int = S.DEFAULT_BLOCK_ROWS, stage=_lazy) -> DataFrame:
+    """The whole feature pipeline for every ticker.
 
     Features are scaled with statistics over the full series, lags and leads are
-    attached, incomplete windows dropped, and targets scaled per horizon.
+    attached, incomplete windows dropped, and targets scaled per horizon.  The
+    series and the examples each feed two branches; ``stage(df, name)`` may
+    materialise them (``cambio.session.stage``) so neither branch recomputes them.
     """
-    ser = feature_series(current)
+    ser = stage(feature_series(current), "series")
     scaled = standardize_features(ser, feature_stats(ser))
-    examples = complete_windows(windowed(scaled, block_rows=block_rows))
+    examples = stage(complete_windows(windowed(scaled, block_rows=block_rows)), "examples")
     return standardize_targets(examples, target_stats(examples)).select(
         "ticker", "time", "sequence", "target", "target_scaled"
     )

@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from cambio import schemas
 from cambio.operators import aligned, arbitrage, graph
 from cambio.plans.common import after_newest_bar, current_hourly, latest_write, stored_hourly
-from cambio.session import run_folder
+from cambio.session import run_folder, stage
 from cambio.sources import sinks
 
 #: Tickers of the triangle the reference filters on: EUR -> USD -> JPY -> EUR.
 DEFAULT_TRIANGLE = ["C:EURUSD", "C:USDJPY", "C:JPYEUR"]
 
 
+def _rates(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Mean rates, written once: the cycle joins read them up to six times."""
+    return stage(arbitrage.mean_rates(current_hourly(spark, data_dir), start, end), "mean_rates")
+
+
+def _universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency set from a ticker-only scan, written once for the triplet joins."""
+    return stage(graph.currency_universe(stored_hourly(spark, data_dir)), "universe")
+
+
 def arbitrage_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 3) -> DataFrame:
     """Rank cycles by product of mean rates and append the top ``k`` to the arbitrage table."""
-    current = current_hourly(spark, data_dir)
     as_of = as_of or latest_write(stored_hourly(spark, data_dir))
-    top = arbitrage.stamp(arbitrage.top_arbitrage(arbitrage.mean_rates(current), k), as_of)
+    top = arbitrage.stamp(arbitrage.top_arbitrage(_rates(spark, data_dir), k), as_of)
     location = run_folder(spark, "arbitrage")
     sinks.append(top, location)
     return spark.read.schema(schemas.ARBITRAGE).parquet(location)
@@ -28,18 +37,15 @@ def arbitrage_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | Non
 
 def top_arbitrage_sorted_as_written(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Top ``k`` scoring only the sorted direction of each currency set."""
-    current = current_hourly(spark, data_dir)
-    universe = graph.currency_universe(stored_hourly(spark, data_dir))
-    return arbitrage.top_arbitrage_sorted(universe, arbitrage.mean_rates(current), k)
+    return arbitrage.top_arbitrage_sorted(_universe(spark, data_dir), _rates(spark, data_dir), k)
 
 
 def top_arbitrage_last_two_days(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 3
 ) -> DataFrame:
     """Top ``k`` cycles with mean rates over ``[as_of - 2 days, as_of)``."""
-    current = current_hourly(spark, data_dir)
-    as_of = as_of or after_newest_bar(current, timedelta(hours=1))
-    rates = arbitrage.mean_rates(current, as_of - timedelta(days=2), as_of)
+    as_of = as_of or after_newest_bar(stored_hourly(spark, data_dir), timedelta(hours=1))
+    rates = _rates(spark, data_dir, as_of - timedelta(days=2), as_of)
     return arbitrage.stamp(arbitrage.top_arbitrage(rates, k), as_of)
 
 
@@ -52,12 +58,11 @@ def currency_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.currency_triplets(graph.currency_universe(stored_hourly(spark, data_dir)))
+    return graph.currency_triplets(_universe(spark, data_dir))
 
 
 def triplet_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    universe = graph.currency_universe(stored_hourly(spark, data_dir))
-    return arbitrage.triplet_mean_rates(universe, arbitrage.mean_rates(current_hourly(spark, data_dir)))
+    return arbitrage.triplet_mean_rates(_universe(spark, data_dir), _rates(spark, data_dir))
 
 
 def cycle_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,29 +70,33 @@ def cycle_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    universe = graph.currency_universe(stored_hourly(spark, data_dir))
-    return arbitrage.conversion_flow(universe, arbitrage.mean_rates(current_hourly(spark, data_dir)))
+    return arbitrage.conversion_flow(_universe(spark, data_dir), _rates(spark, data_dir))
 
 
 def make_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = stored_hourly(spark, data_dir)
-    return arbitrage.make_ticker_table(graph.currency_universe(stored), stored)
+    return arbitrage.make_ticker_table(_universe(spark, data_dir), stored_hourly(spark, data_dir))
 
 
 def mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return arbitrage.mean_close(stored_hourly(spark, data_dir))
 
 
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion edges from a ticker-only scan (repeated writes never add a ticker),
+    written once because the cycle self-joins read them three times."""
+    return stage(graph.pair_edges(stored_hourly(spark, data_dir)), "edges")
+
+
 def align_triangle_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aligned.align_triangle_legs(current_hourly(spark, data_dir))
+    return aligned.align_triangle_legs(current_hourly(spark, data_dir), _edges(spark, data_dir))
 
 
 def triangle_opportunity_scan(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
-    return aligned.triangle_scan(current_hourly(spark, data_dir), threshold, "product")
+    return aligned.triangle_scan(current_hourly(spark, data_dir), threshold, "product", _edges(spark, data_dir))
 
 
 def triangle_spread_ratio_as_written(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
-    return aligned.triangle_scan(current_hourly(spark, data_dir), threshold, "ratio")
+    return aligned.triangle_scan(current_hourly(spark, data_dir), threshold, "ratio", _edges(spark, data_dir))
 
 
 def filter_opportunities(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
@@ -95,8 +104,8 @@ def filter_opportunities(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def top_arbitrage_by_time(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return aligned.top_cycles_by_time(current_hourly(spark, data_dir), k)
+    return aligned.top_cycles_by_time(current_hourly(spark, data_dir), k, _edges(spark, data_dir))
 
 
 def arbitrage_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aligned.best_cycle_series(current_hourly(spark, data_dir))
+    return aligned.best_cycle_series(current_hourly(spark, data_dir), _edges(spark, data_dir))

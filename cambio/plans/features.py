@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cambio.operators import features as FT
 from cambio.plans.common import current_hourly
-from cambio.session import run_folder
+from cambio.session import run_folder, stage
 from cambio.sources import training_csv
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.feature_series(current_hourly(spark, data_dir))
+    """The feature series, written once because statistics and scaling both read it."""
+    return stage(FT.feature_series(current_hourly(spark, data_dir)), "series")
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.feature_stats(_series(spark, data_dir))
+    return FT.feature_stats(FT.feature_series(current_hourly(spark, data_dir)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def lead_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.window_row_counts(_series(spark, data_dir))
+    return FT.window_row_counts(FT.feature_series(current_hourly(spark, data_dir)))
 
 
 def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.training_set(current_hourly(spark, data_dir))
+    return FT.training_set(current_hourly(spark, data_dir), stage=stage)
 
 
 def training_set_export(spark: SparkSession, data_dir: str) -> DataFrame:

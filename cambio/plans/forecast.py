@@ -10,13 +10,21 @@ from cambio import schemas
 from cambio.operators import forecast
 from cambio.operators.features import feature_series
 from cambio.plans.common import current_hourly, latest_write, models, stored_hourly
-from cambio.session import run_folder
+from cambio.session import run_folder, stage
 from cambio.sources import sinks
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str, staged: bool = False):
+    """Feature series of the modelled tickers, the model table and its broadcast.
+
+    Scoring numbers the series (a count and a join) and validation counts it again,
+    so those jobs write the modelled series once first.
+    """
     m = models(spark, data_dir)
-    return feature_series(current_hourly(spark, data_dir)), m, forecast.broadcast_models(spark, m)
+    series = forecast.modelled(feature_series(current_hourly(spark, data_dir)), m)
+    if staged:
+        series = stage(series, "modelled_series")
+    return series, m, forecast.broadcast_models(spark, m)
 
 
 def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +35,17 @@ def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    series, m, bc = _inputs(spark, data_dir)
+    series, m, bc = _inputs(spark, data_dir, staged=True)
     return forecast.score_sequences(series, m, bc)
 
 
 def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    series, m, bc = _inputs(spark, data_dir)
+    series, m, bc = _inputs(spark, data_dir, staged=True)
     return forecast.validation_loss(series, m, bc)
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    series, m, bc = _inputs(spark, data_dir)
+    series, m, bc = _inputs(spark, data_dir, staged=True)
     return forecast.predicted_vs_actual(series, m, bc)
 
 

@@ -13,7 +13,7 @@ from cambio.functions.tickers import split_ticker_columns
 from cambio.functions.timefmt import epoch_ms_to_time, iso_text, ts_lit, utc_date
 from cambio.operators import aligned, graph, ingest, resample
 from cambio.plans.common import hourly_landings, minute_landings, scalar, stored_hourly
-from cambio.session import run_folder
+from cambio.session import run_folder, stage
 from cambio.sources import landing, sinks
 
 MINUTE = timedelta(minutes=1)
@@ -126,4 +126,7 @@ def resample_bars(spark: SparkSession, data_dir: str, grain: str = "1 hour") ->
 
 
 def minute_triangle_scan(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
-    return aligned.complete_cycle_scan(ingest.minute_bars(minute_landings(spark, data_dir)), threshold)
+    """Complete cycles at every minute; edges come from a ticker-only scan of the landings."""
+    raw = minute_landings(spark, data_dir)
+    edges = stage(graph.pair_edges(raw.select("ticker")), "edges")
+    return aligned.complete_cycle_scan(ingest.minute_bars(raw), threshold, edges)

@@ -77,3 +77,17 @@ def ship_code(spark: SparkSession) -> None:
         out.close()
     spark.sparkContext.addPyFile(target)
     spark.conf.set("cambio.shippedCode", target)
+
+
+def stage(df, name: str):
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    Used where a plan branches: without it each branch would rescan and reshuffle
+    its whole input, because column pruning makes the branches differ and Spark
+    cannot share their exchanges.  The copy also cuts the lineage, so a lost
+    executor never forces recomputation from the raw tables.
+    """
+    spark = df.sparkSession
+    location = run_folder(spark, f"stage/{name}")
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
