@@ -33,10 +33,13 @@ def test_stream_opportunities_matches_batch(spark, sf001):
 def test_stream_top_arbitrage_has_every_closed_minute(spark, sf001):
     got = P.stream_top_arbitrage(spark, sf001)
     _, want = rows_of_sql(duck(sf001), Q.STREAM_TOP_ARBITRAGE_SQL)
+    _, every = rows_of_sql(duck(sf001), Q.STREAM_TOP_ARBITRAGE_SQL.replace(
+        "WHERE time + INTERVAL 1 MINUTE <= (SELECT max(time) FROM bars) - INTERVAL 5 MINUTE", ""))
     _, rows = rows_of_spark(got)
     assert set(want) <= set(rows)
-    # Rows beyond the closed minutes must still be correct: compare on the shared minutes.
-    assert len(rows) >= len(want)
+    # Minutes emitted beyond the closed ones must still be right.
+    assert set(rows) <= set(every)
+    assert len(rows) == len(set(rows))
 
 
 def _split_landings(src: str, folder: str, parts: int) -> list[str]:
