@@ -12,7 +12,7 @@ from cambio.plans.common import after_newest_bar, current_hourly, latest_write,
 from cambio.session import run_folder, stage
 from cambio.sources import sinks
 
-#: Tickers of the triangle the reference filters on: EUR -> USD -> JPY -> EUR.
+#: Default triangle for the leg filters: EUR -> USD -> JPY -> EUR.
 DEFAULT_TRIANGLE = ["C:EURUSD", "C:USDJPY", "C:JPYEUR"]
 
 

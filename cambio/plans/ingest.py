@@ -19,11 +19,11 @@ from cambio.sources import landing, sinks
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
-#: The reference's ingest universe: every ordered pair of EUR, GBP, JPY and USD.
+#: Default ingest universe: every ordered pair of EUR, GBP, JPY and USD.
 INGEST_CURRENCIES = ["EUR", "GBP", "JPY", "USD"]
 INGEST_TICKERS = [f"C:{b}{q}" for b in INGEST_CURRENCIES for q in INGEST_CURRENCIES if b != q]
 
-#: The reference's backfill span, UTC dates, both inclusive.
+#: Default backfill span, UTC dates, both inclusive.
 BACKFILL_START = date(2023, 3, 1)
 BACKFILL_END = date(2024, 5, 6)
 
@@ -85,7 +85,7 @@ def ingest_minute_poll(
 def filter_recent_same_day_as_written(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, lookback: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """The minute poll cut at the start of the poll's UTC day, as the original polls were."""
+    """The minute poll with its lookback also cut at the start of the poll's UTC day."""
     raw = minute_landings(spark, data_dir)
     as_of = as_of or _default_poll_time(raw, MINUTE)
     landed = raw.where(F.col("received_at") <= ts_lit(as_of))
