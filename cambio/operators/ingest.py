@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambio.functions.timefmt import ts_lit, utc_date
+from cambio.functions.timefmt import as_utc, ts_lit, utc_date
 from cambio.operators.dedupe import keep_best, latest_landing, newest_first
 from cambio.operators.filters import filter_recent
 from cambio.sources.landing import accepted, normalize_bars
@@ -26,16 +26,27 @@ def poll_bars(
 
     Each (ticker, time) keeps the landing received last before ``as_of``.
     """
-    landed = raw.where(F.col("received_at") <= ts_lit(as_of))
+    lower_ms = _epoch_ms(as_utc(as_of) - lookback)
+    # The same bounds on the raw columns let Parquet skip row groups before any parsing.
+    landed = raw.where((F.col("received_at") <= ts_lit(as_of)) & (F.col("timestamp") >= F.lit(lower_ms)))
     bars = filter_recent(normalize_bars(accepted(landed)), as_of, lookback, same_day)
     return latest_landing(bars)
 
 
+def _epoch_ms(value) -> int:
+    from datetime import datetime, timezone
+
+    return int((value - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() * 1000)
+
+
 def backfill_bars(
     raw: DataFrame, tickers: Sequence[str], start: date, end: date
 ) -> DataFrame:
     """History for ``tickers`` with UTC dates of time in ``[start, end]``, one bar per hour."""
-    bars = normalize_bars(accepted(raw.where(F.col("ticker").isin(sorted(set(tickers))))))
+    lo = _epoch_ms(datetime(start.year, start.month, start.day, tzinfo=timezone.utc))
+    hi = _epoch_ms(datetime(end.year, end.month, end.day, tzinfo=timezone.utc) + timedelta(days=1))
+    in_range = (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
+    bars = normalize_bars(accepted(raw.where(F.col("ticker").isin(sorted(set(tickers))) & in_range)))
     day = utc_date("time")
     return latest_landing(bars.where((day >= F.lit(start)) & (day <= F.lit(end))))
 

@@ -38,3 +38,19 @@ def resample_bars(minute_bars: DataFrame, grain: str = "1 hour") -> DataFrame:
             "volume", "avg_volume_weight", "transactions", "n_minutes",
         )
     )
+
+
+def feed_consistency(hourly: DataFrame, resampled: DataFrame) -> DataFrame:
+    """Stored hourly closes next to the closes resampled from minute bars.
+
+    One row per (ticker, hour) present in both with a stored close; ``rel_gap`` is
+    ``minute_close / stored_close - 1``, near zero when the two feeds agree.
+    """
+    h = hourly.where(F.col("closing_price").isNotNull()).select(
+        "ticker", "time", F.col("closing_price").alias("stored_close")
+    )
+    m = resampled.select("ticker", "time", F.col("closing_price").alias("minute_close"), "n_minutes")
+    return h.join(m, ["ticker", "time"]).select(
+        "ticker", "time", "stored_close", "minute_close", "n_minutes",
+        (F.col("minute_close") / F.col("stored_close") - F.lit(1.0)).alias("rel_gap"),
+    )

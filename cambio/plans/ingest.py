@@ -12,7 +12,7 @@ from cambio import schemas
 from cambio.functions.tickers import split_ticker_columns
 from cambio.functions.timefmt import epoch_ms_to_time, iso_text, ts_lit, utc_date
 from cambio.operators import aligned, graph, ingest, resample
-from cambio.plans.common import hourly_landings, minute_landings, scalar, stored_hourly
+from cambio.plans.common import current_hourly, hourly_landings, minute_landings, scalar, stored_hourly
 from cambio.session import run_folder, stage
 from cambio.sources import landing, sinks
 
@@ -130,3 +130,9 @@ def minute_triangle_scan(spark: SparkSession, data_dir: str, threshold: float =
     raw = minute_landings(spark, data_dir)
     edges = stage(graph.pair_edges(raw.select("ticker")), "edges")
     return aligned.complete_cycle_scan(ingest.minute_bars(raw), threshold, edges)
+
+
+def hourly_minute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the two feeds: stored hourly closes against hours resampled from minute bars."""
+    resampled = resample.resample_bars(ingest.minute_bars(minute_landings(spark, data_dir)), "1 hour")
+    return resample.feed_consistency(current_hourly(spark, data_dir), resampled)

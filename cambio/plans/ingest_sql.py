@@ -128,3 +128,14 @@ FROM cyc y
 JOIN minute_bars c1 ON c1.ticker = y.t1
 JOIN minute_bars c2 ON c2.ticker = y.t2 AND c2.time = c1.time
 JOIN minute_bars c3 ON c3.ticker = y.t3 AND c3.time = c1.time"""
+
+HOURLY_MINUTE_CONSISTENCY_SQL = f"""
+WITH resampled AS ({RESAMPLE_BARS_SQL}),
+current AS (
+  SELECT * FROM fx_hourly_bars
+  QUALIFY row_number() OVER (PARTITION BY ticker, time {_LATEST_ORDER}) = 1
+)
+SELECT c.ticker, c.time, c.closing_price AS stored_close, r.closing_price AS minute_close,
+       r.n_minutes, r.closing_price / c.closing_price - 1 AS rel_gap
+FROM current c JOIN resampled r ON r.ticker = c.ticker AND r.time = c.time
+WHERE c.closing_price IS NOT NULL"""

@@ -54,6 +54,7 @@ CASES = {
     "upsert_hourly_bars": (I.upsert_hourly_bars, IS.UPSERT_HOURLY_BARS_SQL),
     "resample_bars": (I.resample_bars, IS.RESAMPLE_BARS_SQL),
     "minute_triangle_scan": (I.minute_triangle_scan, IS.MINUTE_TRIANGLE_SCAN_SQL),
+    "hourly_minute_consistency": (I.hourly_minute_consistency, IS.HOURLY_MINUTE_CONSISTENCY_SQL),
 }
 
 
