@@ -76,14 +76,23 @@ def _rotation(*order: int):
     )
 
 
+def triangle_spread(aligned_legs: DataFrame, formula: str = "product") -> DataFrame:
+    """Add ``spread`` to aligned legs (see ``cambio.functions.cycles.spread``)."""
+    return aligned_legs.withColumn("spread", spread("rate1", "rate2", "rate3", formula))
+
+
+def label_opportunities(spreads: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Add ``arbitrage_result``: ``Opportunity`` above the threshold (strict), else ``None``."""
+    return spreads.withColumn("arbitrage_result", opportunity_label("spread", threshold))
+
+
 def triangle_scan(
     current: DataFrame, threshold: float = 0.01, formula: str = "product", edges: DataFrame | None = None
 ) -> DataFrame:
     """Aligned legs with the round-trip spread and an ``Opportunity`` / ``None`` label."""
     al = align_triangle_legs(current, edges)
-    s = spread("rate1", "rate2", "rate3", formula)
-    return al.select(*_ALIGNED, s.alias("spread")).withColumn(
-        "arbitrage_result", opportunity_label("spread", threshold)
+    return label_opportunities(triangle_spread(al, formula), threshold).select(
+        *_ALIGNED, "spread", "arbitrage_result"
     )
 
 

@@ -57,12 +57,22 @@ def rated_cycles(rates: DataFrame) -> DataFrame:
     )
 
 
-def top_arbitrage(rates: DataFrame, k: int = 3) -> DataFrame:
+def top_arbitrage(
+    rates: DataFrame, k: int = 3, orientation: str = "both", universe: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` directed cycles with the highest product of mean rates.
 
-    Both directions of every currency set compete; a cycle with a missing leg is not
-    ranked.  Ties go to the smaller codes.  ``ticker1..3`` hold currency codes.
+    ``both``: both directions of every currency set compete, and a cycle with a
+    missing leg is not ranked.  ``sorted``: only the direction a < b < c of each set
+    of ``universe`` is scored, a missing leg scoring minus infinity.  Ties go to
+    the smaller codes.  ``ticker1..3`` hold currency codes.
     """
+    if orientation == "sorted":
+        if universe is None:
+            raise ValueError("the sorted orientation needs the currency universe")
+        return top_arbitrage_sorted(universe, rates, k)
+    if orientation != "both":
+        raise ValueError(f"unknown orientation {orientation!r}")
     return (
         rated_cycles(rates)
         .select(

@@ -25,6 +25,11 @@ def feature_series(current: DataFrame) -> DataFrame:
     return current.where(cond)
 
 
+def assemble_features(bars: DataFrame) -> DataFrame:
+    """Add ``features``: the six model inputs packed into one vector, in feature order."""
+    return bars.withColumn("features", F.array(*[F.col(c) for c in schemas.FEATURES]))
+
+
 def feature_stats(series: DataFrame) -> DataFrame:
     """Scaler fit per ticker: row count, means and sample deviations of the six features."""
     return series.groupBy("ticker").agg(
@@ -109,13 +114,21 @@ def window_row_counts(series: DataFrame, n_in: int = N_IN, n_out: int = N_OUT) -
     )
 
 
+def drop_incomplete_windows(windows: DataFrame) -> DataFrame:
+    """Keep rows whose every lag and lead is present; ``n`` rows leave ``max(0, n - 27)``."""
+    complete = F.forall("lags", lambda v: v.isNotNull()) & F.forall("leads", lambda v: v.isNotNull())
+    return windows.where(complete)
+
+
+def build_sequences(windows: DataFrame) -> DataFrame:
+    """Stack lags and the current vector into ``sequence``, oldest first."""
+    return windows.withColumn("sequence", F.concat(F.reverse(F.col("lags")), F.array(F.col("scaled"))))
+
+
 def complete_windows(windows: DataFrame) -> DataFrame:
     """Rows with every lag and lead present: ``sequence`` (oldest first) and ``target``."""
-    n_in = N_IN
-    seq = F.concat(F.reverse(F.col("lags")), F.array(F.col("scaled")))
-    complete = F.forall("lags", lambda v: v.isNotNull()) & F.forall("leads", lambda v: v.isNotNull())
-    return windows.where(complete & (F.size("lags") == n_in)).select(
-        "ticker", "time", seq.alias("sequence"), F.col("leads").alias("target")
+    return build_sequences(drop_incomplete_windows(windows)).select(
+        "ticker", "time", "sequence", F.col("leads").alias("target")
     )
 
 

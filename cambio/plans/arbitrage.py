@@ -29,9 +29,8 @@ def _universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def arbitrage_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 3) -> DataFrame:
     """Rank cycles by product of mean rates and append the top ``k`` to the arbitrage table."""
     as_of = as_of or latest_write(stored_hourly(spark, data_dir))
-    top = arbitrage.stamp(arbitrage.top_arbitrage(_rates(spark, data_dir), k), as_of)
     location = run_folder(spark, "arbitrage")
-    sinks.append(top, location)
+    sinks.append_arbitrage(arbitrage.top_arbitrage(_rates(spark, data_dir), k), location, as_of)
     return spark.read.schema(schemas.ARBITRAGE).parquet(location)
 
 

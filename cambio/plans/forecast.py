@@ -55,7 +55,7 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime | None = No
     as_of = as_of or latest_write(stored_hourly(spark, data_dir))
     preds = forecast.forecast_latest(series, m, bc, as_of)
     location = run_folder(spark, "predictions")
-    sinks.append(preds, location)
+    sinks.append_predictions(preds, location)
     return spark.read.schema(schemas.PREDICTIONS).parquet(location)
 
 

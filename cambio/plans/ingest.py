@@ -69,7 +69,7 @@ def run_poll(
     landed = raw.where(F.col("received_at") <= ts_lit(as_of))
     folder = run_folder(spark, name)
     sinks.write_quarantine(landing.reject_bad_rows(landed)[1], f"{folder}/quarantine")
-    sinks.append_partitioned_by_date(ingest.poll_bars(landed, as_of, lookback, same_day), f"{folder}/bars")
+    sinks.append_bars(ingest.poll_bars(landed, as_of, lookback, same_day), f"{folder}/bars")
     return sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS)
 
 
@@ -108,7 +108,7 @@ def backfill_hourly(
     raw = hourly_landings(spark, data_dir)
     folder = run_folder(spark, "backfill")
     sinks.write_quarantine(landing.reject_bad_rows(raw)[1], f"{folder}/quarantine")
-    sinks.append_partitioned_by_date(ingest.backfill_bars(raw, tickers, start, end), f"{folder}/bars")
+    sinks.append_bars(ingest.backfill_bars(raw, tickers, start, end), f"{folder}/bars")
     return sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS)
 
 

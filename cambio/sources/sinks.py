@@ -26,6 +26,23 @@ def append(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
+def append_bars(bars: DataFrame, location: str) -> None:
+    """Append normalised bars to a bar table partitioned by UTC date; no key check."""
+    append_partitioned_by_date(bars, location, "time")
+
+
+def append_arbitrage(top: DataFrame, location: str, as_of) -> None:
+    """Append a ranking to the arbitrage table, every row stamped with one ``created_at``."""
+    from cambio.operators.arbitrage import stamp
+
+    append(stamp(top, as_of), location)
+
+
+def append_predictions(preds: DataFrame, location: str) -> None:
+    """Append one three-horizon forecast row per ticker to the prediction table."""
+    append(preds.select("ticker", "price_1", "price_2", "price_3", "prediction_time", "bar_time"), location)
+
+
 def write_quarantine(rejected: DataFrame, location: str) -> None:
     """Append rejected landings with their reason, partitioned by reason."""
     rejected.write.mode("append").partitionBy("reason").parquet(location)

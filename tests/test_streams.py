@@ -74,3 +74,14 @@ def test_ingest_survives_restart_and_batch_boundaries(spark, sf001):
     assert_same(got, duck(sf001), Q.STREAM_INGEST_MINUTE_SQL)
     top = ST.stream_top_arbitrage(ST.read_bar_stream(spark, sink), delay=5 * MINUTE)
     assert top.isStreaming
+
+
+def test_stream_forecast_writes_rows_for_touched_modelled_tickers(spark, sf001):
+    import math
+
+    rows = P.stream_forecast(spark, sf001).collect()
+    tickers = {r["ticker"] for r in rows}
+    assert tickers and tickers <= {"C:USDEUR", "C:USDGBP", "C:USDJPY"}
+    for r in rows:
+        assert all(math.isfinite(r[f"price_{h}"]) for h in (1, 2, 3))
+        assert r["bar_time"] <= r["prediction_time"]
