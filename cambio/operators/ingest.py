@@ -28,11 +28,21 @@ def poll_bars(
     """
     lower_ms = _epoch_ms(as_utc(as_of) - lookback)
     # The same bounds on the raw columns let Parquet skip row groups before any parsing.
-    landed = raw.where((F.col("received_at") <= ts_lit(as_of)) & (F.col("timestamp") >= F.lit(lower_ms)))
+    landed = poll_window(raw, as_of, lookback).where(F.col("timestamp") >= F.lit(lower_ms))
     bars = filter_recent(normalize_bars(accepted(landed)), as_of, lookback, same_day)
     return latest_landing(bars)
 
 
+def poll_window(raw: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
+    """Landings a poll at ``as_of`` looks at: received in ``[as_of - lookback, as_of]``.
+
+    A bar never lands before it starts, so every bar with ``time >= as_of - lookback``
+    that has landed by ``as_of`` is inside this window.
+    """
+    start = as_utc(as_of) - lookback
+    return raw.where((F.col("received_at") >= ts_lit(start)) & (F.col("received_at") <= ts_lit(as_of)))
+
+
 def _epoch_ms(value) -> int:
     from datetime import datetime, timezone
 

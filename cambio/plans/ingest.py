@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cambio import schemas
 from cambio.functions.tickers import split_ticker_columns
-from cambio.functions.timefmt import epoch_ms_to_time, iso_text, ts_lit, utc_date
+from cambio.functions.timefmt import epoch_ms_to_time, iso_text, utc_date
 from cambio.operators import aligned, graph, ingest, resample
 from cambio.plans.common import current_hourly, hourly_landings, minute_landings, scalar, stored_hourly
 from cambio.session import run_folder, stage
@@ -65,11 +65,12 @@ def run_poll(
     lookback: timedelta,
     same_day: bool,
 ) -> DataFrame:
-    """Quarantine the rejects, append the poll's bars by UTC date, return what was appended."""
-    landed = raw.where(F.col("received_at") <= ts_lit(as_of))
+    """Quarantine the poll's rejects, append its bars by UTC date, return what was appended."""
     folder = run_folder(spark, name)
-    sinks.write_quarantine(landing.reject_bad_rows(landed)[1], f"{folder}/quarantine")
-    sinks.append_bars(ingest.poll_bars(landed, as_of, lookback, same_day), f"{folder}/bars")
+    sinks.write_quarantine(
+        landing.reject_bad_rows(ingest.poll_window(raw, as_of, lookback))[1], f"{folder}/quarantine"
+    )
+    sinks.append_bars(ingest.poll_bars(raw, as_of, lookback, same_day), f"{folder}/bars")
     return sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS)
 
 
@@ -88,8 +89,7 @@ def filter_recent_same_day_as_written(
     """The minute poll with its lookback also cut at the start of the poll's UTC day."""
     raw = minute_landings(spark, data_dir)
     as_of = as_of or _default_poll_time(raw, MINUTE)
-    landed = raw.where(F.col("received_at") <= ts_lit(as_of))
-    return ingest.poll_bars(landed, as_of, lookback, same_day=True)
+    return ingest.poll_bars(raw, as_of, lookback, same_day=True)
 
 
 def ingest_hourly_poll(
