@@ -86,7 +86,7 @@ def stream_forecast(spark: SparkSession, data_dir: str, lateness: timedelta = 5
     folder = run_folder(spark, "stream_forecast")
     m = models(spark, data_dir)
     bc = FC.broadcast_models(spark, m)
-    after = SF.forecast_after_batch(spark, f"{folder}/bars", f"{folder}/predictions", m, bc)
+    after = SF.forecast_after_batch(spark, f"{folder}/bars", f"{folder}/predictions", f"{folder}/tail", m, bc)
     _ingest(spark, data_dir, MINUTE_RAW, folder, MINUTE, lateness, after)
     return spark.read.schema(schemas.PREDICTIONS).parquet(f"{folder}/predictions").select(
         *schemas.PREDICTIONS.fieldNames()

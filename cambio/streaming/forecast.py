@@ -1,38 +1,66 @@
-"""Forecasts refreshed by the minute stream: a new forecast whenever a ticker gets a bar."""
+"""Forecasts refreshed by the minute stream: a new forecast whenever a ticker gets a bar.
+
+Each batch keeps a bounded tail: the newest 25 complete bars of every modelled
+ticker, rebuilt from the previous batch's tail plus the batch's new bars and
+written under ``<tail>/batch_id=<id>``.  A forecast therefore reads at most 25
+rows per ticker, however long the stream has run.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambio import schemas
 from cambio.operators import forecast
-from cambio.operators.features import feature_series
-from cambio.streaming.ingest import SINK_SCHEMA
+from cambio.operators.features import N_IN, feature_series
+from cambio.streaming.ingest import SINK_SCHEMA, _path_exists
+
+TAIL_ROWS = N_IN + 1
+
+
+def _instant(micros: int) -> datetime:
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
-def forecast_after_batch(spark: SparkSession, bar_sink: str, out: str, models: DataFrame, bc):
+def _previous_tail(spark: SparkSession, tail: str, batch_id: int) -> DataFrame | None:
+    if not _path_exists(spark, tail):
+        return None
+    older = spark.read.schema(SINK_SCHEMA).parquet(tail).where(F.col("batch_id") < F.lit(batch_id))
+    last = older.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return older.where(F.col("batch_id") == F.lit(last)).select(*schemas.BAR_COLUMNS)
+
+
+def forecast_after_batch(spark: SparkSession, bar_sink: str, out: str, tail: str, models: DataFrame, bc):
     """A callback for ``stream_ingest``: forecast every modelled ticker the batch touched.
 
-    The forecast uses each ticker's newest 25 stored bars; ``prediction_time`` is
-    the newest landing of the batch, so a replayed batch writes the same rows to
-    the same ``batch_id`` folder.
+    ``prediction_time`` is the newest landing of the batch, so a replayed batch
+    writes the same rows to the same ``batch_id`` folder.
     """
 
     def run(batch_id: int) -> None:
-        stored = spark.read.schema(SINK_SCHEMA).parquet(bar_sink)
-        new = stored.where(F.col("batch_id") == F.lit(batch_id))
+        new = (
+            spark.read.schema(SINK_SCHEMA)
+            .parquet(bar_sink)
+            .where(F.col("batch_id") == F.lit(batch_id))
+            .select(*schemas.BAR_COLUMNS)
+        )
+        new = forecast.modelled(feature_series(new), models)
         as_of_us = new.agg(F.unix_micros(F.max("created_at"))).first()[0]
         if as_of_us is None:
             return
+        previous = _previous_tail(spark, tail, batch_id)
+        candidates = new if previous is None else previous.unionByName(new)
+        newest = forecast.newest_rows(candidates, TAIL_ROWS).select(*schemas.BAR_COLUMNS)
+        newest.write.mode("overwrite").parquet(f"{tail}/batch_id={batch_id}")
+        kept = spark.read.schema(schemas.BARS).parquet(f"{tail}/batch_id={batch_id}")
         touched = new.select("ticker").distinct()
-        series = feature_series(stored.drop("batch_id")).join(touched, "ticker", "left_semi")
+        series = kept.join(touched, "ticker", "left_semi")
         preds = forecast.forecast_latest(series, models, bc, _instant(as_of_us))
         preds.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return run
-
-
-def _instant(micros: int):
-    from datetime import datetime, timedelta, timezone
-
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)

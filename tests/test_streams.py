@@ -85,3 +85,44 @@ def test_stream_forecast_writes_rows_for_touched_modelled_tickers(spark, sf001):
     for r in rows:
         assert all(math.isfinite(r[f"price_{h}"]) for h in (1, 2, 3))
         assert r["bar_time"] <= r["prediction_time"]
+
+
+def test_stream_forecast_tail_equals_full_history(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cambio.operators import forecast as FC
+    from cambio.operators.features import feature_series
+    from cambio.sources.tables import scan_models, table_path
+    from cambio.streaming import forecast as SF
+
+    work = tempfile.mkdtemp(prefix="cambio-forecast-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _split_landings(os.path.join(sf001, "fx_minute_raw.parquet"), landing, 4)
+    sink, out, tail = (os.path.join(work, n) for n in ("bars", "preds", "tail"))
+    models = scan_models(spark, table_path(sf001, "forecast_models"))
+    bc = FC.broadcast_models(spark, models)
+    q = SI.stream_ingest(
+        SI.read_landings(spark, landing, max_files_per_trigger=1), sink, os.path.join(work, "quarantine"),
+        os.path.join(work, "ck"), MINUTE, 5 * MINUTE,
+        after_batch=SF.forecast_after_batch(spark, sink, out, tail, models, bc),
+    )
+    q.awaitTermination()
+    written = spark.read.parquet(out)
+    bars = spark.read.schema(SI.SINK_SCHEMA).parquet(sink)
+    batches = sorted(r["batch_id"] for r in written.select("batch_id").distinct().collect())
+    assert len(batches) >= 2
+    for b in batches:
+        got = {r["ticker"]: r for r in written.where(F.col("batch_id") == b).collect()}
+        upto = feature_series(bars.where(F.col("batch_id") <= b).drop("batch_id"))
+        as_of = next(iter(got.values()))["prediction_time"]
+        want = {
+            r["ticker"]: r
+            for r in FC.forecast_latest(FC.modelled(upto, models), models, bc, as_of).collect()
+            if r["ticker"] in got
+        }
+        assert set(got) == set(want)
+        for tk, r in got.items():
+            assert r["bar_time"] == want[tk]["bar_time"]
+            for h in (1, 2, 3):
+                assert abs(r[f"price_{h}"] - want[tk][f"price_{h}"]) <= 1e-9 * abs(want[tk][f"price_{h}"])
