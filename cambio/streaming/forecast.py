@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cambio import schemas
 from cambio.operators import forecast
 from cambio.operators.features import N_IN, feature_series
-from cambio.streaming.ingest import SINK_SCHEMA, _path_exists
+from cambio.streaming.ingest import SINK_SCHEMA, _path_exists, write_batch_once
 
 TAIL_ROWS = N_IN + 1
 
@@ -56,11 +56,11 @@ def forecast_after_batch(spark: SparkSession, bar_sink: str, out: str, tail: str
         previous = _previous_tail(spark, tail, batch_id)
         candidates = new if previous is None else previous.unionByName(new)
         newest = forecast.newest_rows(candidates, TAIL_ROWS).select(*schemas.BAR_COLUMNS)
-        newest.write.mode("overwrite").parquet(f"{tail}/batch_id={batch_id}")
+        write_batch_once(newest, f"{tail}/batch_id={batch_id}")
         kept = spark.read.schema(schemas.BARS).parquet(f"{tail}/batch_id={batch_id}")
         touched = new.select("ticker").distinct()
         series = kept.join(touched, "ticker", "left_semi")
         preds = forecast.forecast_latest(series, models, bc, _instant(as_of_us))
-        preds.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_batch_once(preds, f"{out}/batch_id={batch_id}")
 
     return run

@@ -9,7 +9,7 @@ can come.  Each micro-batch then, in ``foreachBatch``:
 2. keeps the earliest accepted landing per (ticker, time) within the batch;
 3. drops keys that an earlier batch already wrote (an anti-join against the bar
    sink, pruned to the times this batch can touch);
-4. writes the new bars to ``<sink>/batch_id=<id>``, replacing that folder.
+4. writes the new bars to ``<sink>/batch_id=<id>``, once (``write_batch_once``).
 
 Step 4 makes a replayed batch idempotent, and step 3 only looks at lower batch
 ids, so a restart from the checkpoint neither loses nor repeats a bar, and the
@@ -59,6 +59,18 @@ def _path_exists(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def write_batch_once(df: DataFrame, folder: str) -> None:
+    """Write one micro-batch's output to its own folder, exactly once.
+
+    A batch replayed after a restart recomputes the same rows, so a folder that is
+    already committed (``_SUCCESS``) is left as it is; an uncommitted attempt left
+    nothing visible, and the new attempt appends beside it.  Nothing is deleted.
+    """
+    if _path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(folder)
+
+
 def ingest_batch(
     batch: DataFrame, batch_id: int, sink: str, quarantine: str, grain: timedelta, lateness: timedelta
 ) -> None:
@@ -76,9 +88,7 @@ def _ingest(spark, batch, batch_id, sink, quarantine, grain, lateness) -> None:
         "reason",
         F.coalesce(rejection_reason(), F.when(late_condition(grain, lateness), F.lit("late"))),
     )
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{quarantine}/batch_id={batch_id}"
-    )
+    write_batch_once(tagged.where(F.col("reason").isNotNull()), f"{quarantine}/batch_id={batch_id}")
     bars = first_landing(normalize_bars(tagged.where(F.col("reason").isNull()).drop("reason")))
     if _path_exists(spark, sink):
         earliest = bars.agg(F.unix_micros(F.min("time"))).first()[0]
@@ -94,7 +104,7 @@ def _ingest(spark, batch, batch_id, sink, quarantine, grain, lateness) -> None:
             .select("ticker", "time")
         )
         bars = bars.join(written, ["ticker", "time"], "left_anti")
-    bars.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    write_batch_once(bars, f"{sink}/batch_id={batch_id}")
 
 
 def stream_ingest(
