@@ -91,3 +91,14 @@ def stage(df, name: str):
     location = run_folder(spark, f"stage/{name}")
     df.write.parquet(location)
     return spark.read.schema(df.schema).parquet(location)
+
+
+def broadcast_if_small(df, max_rows: int):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The count reads at most ``max_rows + 1`` rows, so the check is cheap for the
+    small tables it is meant for.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
