@@ -278,3 +278,41 @@ def test_latest_bars_and_pivot(spark, triangle):
     piv = filters.pivot_close(triangle, ["C:EURUSD", "C:USDJPY", "C:JPYEUR", "C:EURUSD"])
     assert piv.columns == ["time", "C:EURUSD", "C:USDJPY", "C:JPYEUR"]
     assert piv.count() == 3
+
+
+def test_feature_scaling_matches_standard_scaler(spark, sf001):
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from cambio.sources.tables import scan_bars, table_path
+
+    current = dedupe_bars(scan_bars(spark, table_path(sf001, "fx_hourly_bars")))
+    series = features.feature_series(current)
+    ours = features.standardize_features(series, features.feature_stats(series))
+    for ticker in ("C:EURUSD", "C:USDJPY"):
+        one = series.where(F.col("ticker") == ticker)
+        vec = VectorAssembler(inputCols=schemas.FEATURES, outputCol="v").transform(one)
+        model = StandardScaler(inputCol="v", outputCol="s", withMean=True, withStd=True).fit(vec)
+        theirs = {
+            r["time"]: r["s"]
+            for r in model.transform(vec).select("time", vector_to_array("s").alias("s")).collect()
+        }
+        mine = {r["time"]: r["scaled"] for r in ours.where(F.col("ticker") == ticker).collect()}
+        assert mine.keys() == theirs.keys() and mine
+        for t, v in mine.items():
+            assert v == pytest.approx(theirs[t], rel=1e-9, abs=1e-12)
+
+
+def test_unscaling_gives_the_serving_inputs_back(spark, sf001):
+    from cambio.operators import forecast
+    from cambio.sources.tables import scan_bars, scan_models, table_path
+
+    current = dedupe_bars(scan_bars(spark, table_path(sf001, "fx_hourly_bars")))
+    series = features.feature_series(current)
+    models = scan_models(spark, table_path(sf001, "forecast_models"))
+    stats = {r["ticker"]: r for r in models.collect()}
+    newest = {r["ticker"]: r for r in filters.latest_bars(series, 1).collect()}
+    for r in forecast.serving_inputs(series, models, "zscore").collect():
+        m, bar = stats[r["ticker"]], newest[r["ticker"]]
+        back = [z * sd + mu for z, sd, mu in zip(r["scaled"], m["feature_sd"], m["feature_mean"])]
+        assert back == pytest.approx([bar[c] for c in schemas.FEATURES], rel=1e-12)
