@@ -68,13 +68,9 @@ def ship_code(spark: SparkSession) -> None:
     data = buf.getvalue()
     digest = hashlib.sha1(data).hexdigest()[:16]
     target = f"{checkpoint_root(spark)}/cambio/code/cambio-{digest}.zip"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        out = fs.create(path, True)
-        out.write(bytearray(data))
-        out.close()
+    from cambio.sources.fs import write_bytes_once
+
+    write_bytes_once(spark, target, data)
     spark.sparkContext.addPyFile(target)
     spark.conf.set("cambio.shippedCode", target)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.functions.timefmt import utc_date
+from cambio.sources.fs import filesystem
 
 
 def append_partitioned_by_date(df: DataFrame, location: str, time_col: str = "time") -> None:
@@ -48,15 +49,9 @@ def write_quarantine(rejected: DataFrame, location: str) -> None:
     rejected.write.mode("append").partitionBy("reason").parquet(location)
 
 
-def _fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def live_snapshot(spark: SparkSession, root: str) -> str | None:
     """Newest committed snapshot folder of a replaced table, or None."""
-    fs, path = _fs(spark, root)
+    fs, path = filesystem(spark, root)
     if not fs.exists(path):
         return None
     names = []

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cambio import schemas
 from cambio.operators import forecast
 from cambio.operators.features import N_IN, feature_series
-from cambio.streaming.ingest import SINK_SCHEMA, _path_exists, write_batch_once
+from cambio.sources.fs import exists
+from cambio.streaming.ingest import SINK_SCHEMA, write_batch_once
 
 TAIL_ROWS = N_IN + 1
 
@@ -26,7 +27,7 @@ def _instant(micros: int) -> datetime:
 
 
 def _previous_tail(spark: SparkSession, tail: str, batch_id: int) -> DataFrame | None:
-    if not _path_exists(spark, tail):
+    if not exists(spark, tail):
         return None
     older = spark.read.schema(SINK_SCHEMA).parquet(tail).where(F.col("batch_id") < F.lit(batch_id))
     last = older.agg(F.max("batch_id")).first()[0]

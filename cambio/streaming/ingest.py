@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from cambio import schemas
 from cambio.operators.dedupe import first_landing
+from cambio.sources.fs import exists
 from cambio.sources.landing import normalize_bars, rejection_reason
 
 
@@ -53,12 +54,6 @@ def late_condition(grain: timedelta, lateness: timedelta):
     return F.unix_micros("received_at") - F.col("timestamp") * F.lit(1000) > F.lit(limit_us)
 
 
-def _path_exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def write_batch_once(df: DataFrame, folder: str) -> None:
     """Write one micro-batch's output to its own folder, exactly once.
 
@@ -66,7 +61,7 @@ def write_batch_once(df: DataFrame, folder: str) -> None:
     already committed (``_SUCCESS``) is left as it is; an uncommitted attempt left
     nothing visible, and the new attempt appends beside it.  Nothing is deleted.
     """
-    if _path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+    if exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
     df.write.mode("append").parquet(folder)
 
@@ -90,7 +85,7 @@ def _ingest(spark, batch, batch_id, sink, quarantine, grain, lateness) -> None:
     )
     write_batch_once(tagged.where(F.col("reason").isNotNull()), f"{quarantine}/batch_id={batch_id}")
     bars = first_landing(normalize_bars(tagged.where(F.col("reason").isNull()).drop("reason")))
-    if _path_exists(spark, sink):
+    if exists(spark, sink):
         earliest = bars.agg(F.unix_micros(F.min("time"))).first()[0]
         if earliest is None:
             return
