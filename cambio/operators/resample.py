@@ -52,5 +52,5 @@ def feed_consistency(hourly: DataFrame, resampled: DataFrame) -> DataFrame:
     m = resampled.select("ticker", "time", F.col("closing_price").alias("minute_close"), "n_minutes")
     return h.join(m, ["ticker", "time"]).select(
         "ticker", "time", "stored_close", "minute_close", "n_minutes",
-        (F.col("minute_close") / F.col("stored_close") - F.lit(1.0)).alias("rel_gap"),
+        (F.try_divide(F.col("minute_close"), F.col("stored_close")) - F.lit(1.0)).alias("rel_gap"),
     )

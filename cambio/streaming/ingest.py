@@ -50,8 +50,14 @@ def read_landings(spark: SparkSession, location: str, max_files_per_trigger: int
 
 def late_condition(grain: timedelta, lateness: timedelta):
     """True when a landing arrives more than ``lateness + grain`` after its bar starts."""
-    limit_us = int((lateness + grain).total_seconds() * 1_000_000)
-    return F.unix_micros("received_at") - F.col("timestamp") * F.lit(1000) > F.lit(limit_us)
+    limit_ms = int((lateness + grain).total_seconds() * 1000)
+    # Landed more than the limit after the bar start, in whole milliseconds; written
+    # as a comparison so that junk stamps cannot overflow.
+    received_ms = F.floor(F.unix_micros(F.col("received_at")) / F.lit(1000))
+    exact = F.unix_micros(F.col("received_at")) > (F.col("timestamp") + F.lit(limit_ms)) * F.lit(1000)
+    return (F.col("timestamp") < received_ms - F.lit(limit_ms)) | (
+        (F.col("timestamp") == received_ms - F.lit(limit_ms)) & exact
+    )
 
 
 def write_batch_once(df: DataFrame, folder: str) -> None:
