@@ -20,15 +20,22 @@ def minute_bars(raw: DataFrame) -> DataFrame:
 
 
 def poll_bars(
-    raw: DataFrame, as_of: datetime, lookback: timedelta, same_day: bool = False
+    raw: DataFrame,
+    as_of: datetime,
+    lookback: timedelta,
+    same_day: bool = False,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """The bars a poll at ``as_of`` sees: landed by then, accepted, within the lookback.
 
-    Each (ticker, time) keeps the landing received last before ``as_of``.
+    Each (ticker, time) keeps the landing received last before ``as_of``.  All
+    tickers are polled in one job unless ``tickers`` narrows it.
     """
     lower_ms = _epoch_ms(as_utc(as_of) - lookback)
     # The same bounds on the raw columns let Parquet skip row groups before any parsing.
     landed = poll_window(raw, as_of, lookback).where(F.col("timestamp") >= F.lit(lower_ms))
+    if tickers is not None:
+        landed = landed.where(F.col("ticker").isin(sorted(set(tickers))))
     bars = filter_recent(normalize_bars(accepted(landed)), as_of, lookback, same_day)
     return latest_landing(bars)
 
