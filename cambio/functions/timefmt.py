@@ -46,3 +46,8 @@ def as_utc(value):
 def ts_lit(value) -> Column:
     """Timestamp literal for an instant given as a (naive = UTC) datetime."""
     return F.lit(as_utc(value)).cast("timestamp")
+
+
+def instant_col(value) -> Column:
+    """An instant given as a (naive = UTC) datetime literal or already as a Column."""
+    return value if isinstance(value, Column) else ts_lit(value)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cambio.functions.cycles import cycle_product, cycle_value, flow_step
 from cambio.functions.tickers import has_ticker_form, make_ticker
-from cambio.functions.timefmt import ts_lit
+from cambio.functions.timefmt import instant_col
 from cambio.operators import graph
 
 #: Decimal type for exact sums of prices (6 significant digits, any magnitude).
@@ -36,9 +36,9 @@ def mean_rates(
     """
     bars = current.where(has_ticker_form("ticker") & F.col("closing_price").isNotNull())
     if start is not None:
-        bars = bars.where(F.col("time") >= ts_lit(start))
+        bars = bars.where(F.col("time") >= instant_col(start))
     if end is not None:
-        bars = bars.where(F.col("time") < ts_lit(end))
+        bars = bars.where(F.col("time") < instant_col(end))
     exact = F.avg(F.col("closing_price").cast(EXACT)).alias("rate_exact")
     return bars.groupBy("ticker").agg(exact).select(
         "ticker", F.col("rate_exact").cast("double").alias("rate"), "rate_exact"
@@ -202,8 +202,8 @@ def make_ticker_table(universe: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def stamp(top: DataFrame, as_of: datetime) -> DataFrame:
-    """Stamp every row of a ranking with one ``created_at``."""
+def stamp(top: DataFrame, as_of) -> DataFrame:
+    """Stamp every row of a ranking with one ``created_at`` (a datetime or a Column)."""
     return top.select(
-        "ticker1", "ticker2", "ticker3", "arbitrage_value", ts_lit(as_of).alias("created_at")
+        "ticker1", "ticker2", "ticker3", "arbitrage_value", instant_col(as_of).alias("created_at")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cambio import schemas
-from cambio.functions.timefmt import as_utc, ts_lit, utc_date
+from cambio.functions.timefmt import as_utc, instant_col, ts_lit, utc_date
 
 
 def filter_ticker(bars: DataFrame, ticker: str) -> DataFrame:
@@ -36,9 +36,9 @@ def filter_recent(
     return out
 
 
-def filter_time_range(bars: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Half-open range ``start <= time < end``."""
-    return bars.where((F.col("time") >= ts_lit(start)) & (F.col("time") < ts_lit(end)))
+def filter_time_range(bars: DataFrame, start, end) -> DataFrame:
+    """Half-open range ``start <= time < end`` (datetimes or Columns)."""
+    return bars.where((F.col("time") >= instant_col(start)) & (F.col("time") < instant_col(end)))
 
 
 def select_features(bars: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,17 +47,14 @@ def scalar(df: DataFrame, expr: Column):
     return df.agg(expr.alias("v")).first()["v"]
 
 
-def instant(df: DataFrame, expr: Column) -> datetime:
-    """One aggregate timestamp as a UTC-aware datetime, independent of local zones."""
-    micros = scalar(df, F.unix_micros(expr))
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+def latest_write(bars: DataFrame) -> Column:
+    """Default ``as_of`` of jobs run after the newest ingest: the latest ``created_at``.
 
+    A scalar subquery, so the value is computed inside the job that uses it.
+    """
+    return bars.agg(F.max("created_at")).scalar()
 
-def latest_write(bars: DataFrame) -> datetime:
-    """Default ``as_of`` of jobs run after the newest ingest: the latest ``created_at``."""
-    return instant(bars, F.max("created_at"))
 
-
-def after_newest_bar(bars: DataFrame, grain: timedelta) -> datetime:
+def after_newest_bar(bars: DataFrame, grain: timedelta) -> Column:
     """Default ``as_of`` just after the newest bar closes: ``max(time) + grain``."""
-    return instant(bars, F.max("time")) + grain
+    return bars.agg(F.max("time")).scalar() + F.lit(grain)
