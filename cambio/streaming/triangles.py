@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio import schemas
-from cambio.functions.cycles import opportunity_label
 from cambio.functions.tickers import base_of, quote_of
 from cambio.streaming.ingest import SINK_SCHEMA
 
@@ -136,8 +135,3 @@ def stream_top_arbitrage(bars: DataFrame, delay: timedelta, k: int = 3, grain: s
         F.col("c.path").alias("path"),
         F.col("c.value").alias("arbitrage_value"),
     )
-
-
-def label(rows: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Add the ``Opportunity`` / ``None`` label to spread rows."""
-    return rows.withColumn("arbitrage_result", opportunity_label("spread", threshold))

@@ -316,3 +316,9 @@ def test_unscaling_gives_the_serving_inputs_back(spark, sf001):
         m, bar = stats[r["ticker"]], newest[r["ticker"]]
         back = [z * sd + mu for z, sd, mu in zip(r["scaled"], m["feature_sd"], m["feature_mean"])]
         assert back == pytest.approx([bar[c] for c in schemas.FEATURES], rel=1e-12)
+
+
+def test_assembled_features_follow_the_feature_order(spark):
+    row = (4.0, 2.0, 3.0, 1.0, 5.0, 6.0, 7, T0, T0 + H, "C:EURUSD")
+    df = spark.createDataFrame([row], schemas.BARS)
+    assert features.assemble_features(df).first()["features"] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
