@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cambio.functions.cycles import cycle_path, cycle_product, opportunity_label, spread
+from cambio.functions.tickers import make_ticker
 from cambio.operators import graph
 
 _ALIGNED = ["time", "ticker1", "ticker2", "ticker3", "rate1", "rate2", "rate3"]
@@ -37,12 +38,21 @@ def _leg_rate(i: int):
 
 
 def _aligned_cycles(current: DataFrame, cycles: DataFrame) -> DataFrame:
-    legs = cycle_legs(cycles)
+    legs = cycle_legs(cycles).select("a", "b", "c", "pos", "leg")
     closes = current.select(F.col("ticker").alias("leg"), "time", "closing_price")
+    # The shuffle key is the three codes and the time; the leg tickers follow from
+    # the codes and are rebuilt after the aggregation.
     return (
         closes.join(legs, "leg")
-        .groupBy("a", "b", "c", "ticker1", "ticker2", "ticker3", "time")
+        .groupBy("a", "b", "c", "time")
         .agg(_leg_rate(1), _leg_rate(2), _leg_rate(3))
+        .select(
+            "a", "b", "c",
+            make_ticker("a", "b").alias("ticker1"),
+            make_ticker("b", "c").alias("ticker2"),
+            make_ticker("c", "a").alias("ticker3"),
+            "time", "rate1", "rate2", "rate3",
+        )
     )
 
 
