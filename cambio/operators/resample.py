@@ -2,9 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def grain_seconds(grain: str) -> int:
+    """Seconds in a fixed grain such as ``"1 hour"`` or ``"15 minutes"``."""
+    m = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day|week)s?\s*", grain.lower())
+    if not m:
+        raise ValueError(f"unsupported grain {grain!r}")
+    return int(m.group(1)) * _UNIT_SECONDS[m.group(2)]
+
+
+def bucket_start(time: str | Column, grain: str) -> Column:
+    """Start of the epoch-aligned window of ``grain`` holding ``time``.
+
+    A plain timestamp column, so grouping on it leaves the result hash-partitioned
+    by (ticker, time), the partitioning that joins with other bar tables expect.
+    """
+    t = F.col(time) if isinstance(time, str) else time
+    g = grain_seconds(grain) * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(t) / F.lit(g)).cast("long") * F.lit(g))
+
 
 def resample_bars(minute_bars: DataFrame, grain: str = "1 hour") -> DataFrame:
     """One bar per ticker and epoch-aligned window of ``grain`` that has a minute bar.
@@ -17,7 +40,7 @@ def resample_bars(minute_bars: DataFrame, grain: str = "1 hour") -> DataFrame:
     """
     both = F.col("avg_volume_weight").isNotNull() & F.col("volume").isNotNull()
     return (
-        minute_bars.groupBy("ticker", F.window("time", grain).alias("w"))
+        minute_bars.groupBy("ticker", bucket_start("time", grain).alias("bucket"))
         .agg(
             F.min_by("opening_price", "time").alias("opening_price"),
             F.max("highest_price").alias("highest_price"),
@@ -33,7 +56,7 @@ def resample_bars(minute_bars: DataFrame, grain: str = "1 hour") -> DataFrame:
         )
         .select(
             "ticker",
-            F.col("w.start").alias("time"),
+            F.col("bucket").alias("time"),
             "opening_price", "highest_price", "lowest_price", "closing_price",
             "volume", "avg_volume_weight", "transactions", "n_minutes",
         )
