@@ -91,3 +91,33 @@ def test_resample_equals_brute_force(spark, rows):
         else:
             want = (both["volume"] * both["avg_volume_weight"]).sum() / both["volume"].sum()
             assert math.isclose(r["avg_volume_weight"], want, rel_tol=1e-9)
+
+
+def test_grain_parsing():
+    from cambio.operators.resample import grain_seconds
+
+    assert grain_seconds("1 hour") == 3600
+    assert grain_seconds("15 minutes") == 900
+    assert grain_seconds("2 days") == 172800
+    import pytest
+
+    with pytest.raises(ValueError):
+        grain_seconds("1 month")
+
+
+def test_quarter_hour_resample_equals_brute_force(spark):
+    rows = [("C:EURUSD", m, 1.0 + m / 1000, 10.0 + m, 1.0 + m / 500) for m in range(0, 95, 3)]
+    data = [
+        (c, c + 0.1, c - 0.1, c, vol, vw, 2, T0 + timedelta(minutes=m), T0 + timedelta(minutes=m + 1), tk)
+        for tk, m, c, vol, vw in rows
+    ]
+    df = spark.createDataFrame(data, schemas.BARS)
+    got = {r["time"]: r for r in resample_bars(df, "15 minutes").collect()}
+    pdf = pd.DataFrame(data, columns=schemas.BAR_COLUMNS)
+    pdf["bucket"] = pdf["time"].dt.floor("15min")
+    assert len(got) == pdf["bucket"].nunique()
+    for bucket, g in pdf.groupby("bucket"):
+        r = got[bucket.to_pydatetime()]
+        assert r["n_minutes"] == len(g)
+        assert r["closing_price"] == g.sort_values("time")["closing_price"].iloc[-1]
+        assert r["volume"] == g["volume"].sum()
