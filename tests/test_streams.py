@@ -126,3 +126,29 @@ def test_stream_forecast_tail_equals_full_history(spark, sf001):
             assert r["bar_time"] == want[tk]["bar_time"]
             for h in (1, 2, 3):
                 assert abs(r[f"price_{h}"] - want[tk][f"price_{h}"]) <= 1e-9 * abs(want[tk][f"price_{h}"])
+
+
+def test_stream_top_arbitrage_across_batches(spark, sf001):
+    work = tempfile.mkdtemp(prefix="cambio-top-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _split_landings(os.path.join(sf001, "fx_minute_raw.parquet"), landing, 5)
+    sink = os.path.join(work, "bars")
+    SI.stream_ingest(
+        SI.read_landings(spark, landing, max_files_per_trigger=1), sink, os.path.join(work, "q"),
+        os.path.join(work, "ck_ingest"), MINUTE, 5 * MINUTE,
+    ).awaitTermination()
+    bars = spark.readStream.schema(SI.SINK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(sink)
+    top = ST.stream_top_arbitrage(bars.drop("batch_id"), delay=5 * MINUTE)
+    out = os.path.join(work, "top")
+    (
+        top.writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", os.path.join(work, "ck_top")).trigger(availableNow=True)
+        .start().awaitTermination()
+    )
+    _, rows = rows_of_spark(spark.read.schema(P.TOP_CYCLES).parquet(out))
+    _, want = rows_of_sql(duck(sf001), Q.STREAM_TOP_ARBITRAGE_SQL)
+    _, every = rows_of_sql(duck(sf001), Q.STREAM_TOP_ARBITRAGE_SQL.replace(
+        "WHERE time + INTERVAL 1 MINUTE <= (SELECT max(time) FROM bars) - INTERVAL 5 MINUTE", ""))
+    assert set(want) <= set(rows) <= set(every)
+    assert len(rows) == len(set(rows))
