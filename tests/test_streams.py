@@ -152,3 +152,27 @@ def test_stream_top_arbitrage_across_batches(spark, sf001):
         "WHERE time + INTERVAL 1 MINUTE <= (SELECT max(time) FROM bars) - INTERVAL 5 MINUTE", ""))
     assert set(want) <= set(rows) <= set(every)
     assert len(rows) == len(set(rows))
+
+
+def test_stream_opportunities_across_batches(spark, sf001):
+    work = tempfile.mkdtemp(prefix="cambio-opp-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _split_landings(os.path.join(sf001, "fx_minute_raw.parquet"), landing, 5)
+    sink = os.path.join(work, "bars")
+    SI.stream_ingest(
+        SI.read_landings(spark, landing, max_files_per_trigger=1), sink, os.path.join(work, "q"),
+        os.path.join(work, "ck_ingest"), MINUTE, 5 * MINUTE,
+    ).awaitTermination()
+    legs = [
+        spark.readStream.schema(SI.SINK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(sink).drop("batch_id")
+        for _ in range(3)
+    ]
+    flagged = ST.stream_opportunities(*legs, delay=6 * MINUTE)
+    out = os.path.join(work, "opp")
+    (
+        flagged.writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", os.path.join(work, "ck_opp")).trigger(availableNow=True)
+        .start().awaitTermination()
+    )
+    assert_same(spark.read.schema(P.OPPORTUNITIES).parquet(out), duck(sf001), Q.STREAM_OPPORTUNITIES_SQL)
