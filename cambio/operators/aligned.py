@@ -150,3 +150,17 @@ def best_cycle_series(current: DataFrame, edges: DataFrame | None = None) -> Dat
         .groupBy("time")
         .agg(F.max(cycle_product("rate1", "rate2", "rate3")).alias("value"))
     )
+
+
+def cycle_spread_stats(scan: DataFrame) -> DataFrame:
+    """Per directed cycle: complete minutes, mean and largest spread, flagged minutes.
+
+    Takes the rows of ``complete_cycle_scan``; a grouped aggregate with map-side
+    combining, keyed by the cycle's three legs.
+    """
+    return scan.groupBy("ticker1", "ticker2", "ticker3").agg(
+        F.count(F.lit(1)).alias("n_complete"),
+        F.avg("spread").alias("mean_spread"),
+        F.max("spread").alias("max_spread"),
+        F.count_if(F.col("arbitrage_result") == "Opportunity").alias("n_opportunities"),
+    )

@@ -136,3 +136,8 @@ def hourly_minute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the two feeds: stored hourly closes against hours resampled from minute bars."""
     resampled = resample.resample_bars(ingest.minute_bars(minute_landings(spark, data_dir)), "1 hour")
     return resample.feed_consistency(current_hourly(spark, data_dir), resampled)
+
+
+def cycle_spread_stats(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    """How often each cycle is complete at a minute, how far it strays, how often it fires."""
+    return aligned.cycle_spread_stats(minute_triangle_scan(spark, data_dir, threshold))

@@ -139,3 +139,9 @@ SELECT c.ticker, c.time, c.closing_price AS stored_close, r.closing_price AS min
        r.n_minutes, r.closing_price / c.closing_price - 1 AS rel_gap
 FROM current c JOIN resampled r ON r.ticker = c.ticker AND r.time = c.time
 WHERE c.closing_price IS NOT NULL"""
+
+CYCLE_SPREAD_STATS_SQL = f"""
+WITH scan AS ({MINUTE_TRIANGLE_SCAN_SQL})
+SELECT ticker1, ticker2, ticker3, count(*) AS n_complete, avg(spread) AS mean_spread,
+       max(spread) AS max_spread, count_if(arbitrage_result = 'Opportunity') AS n_opportunities
+FROM scan GROUP BY ticker1, ticker2, ticker3"""

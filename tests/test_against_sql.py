@@ -55,6 +55,7 @@ CASES = {
     "resample_bars": (I.resample_bars, IS.RESAMPLE_BARS_SQL),
     "minute_triangle_scan": (I.minute_triangle_scan, IS.MINUTE_TRIANGLE_SCAN_SQL),
     "hourly_minute_consistency": (I.hourly_minute_consistency, IS.HOURLY_MINUTE_CONSISTENCY_SQL),
+    "cycle_spread_stats": (I.cycle_spread_stats, IS.CYCLE_SPREAD_STATS_SQL),
 }
 
 
