@@ -81,11 +81,15 @@ def stage(df, name: str):
     Used where a plan branches: without it each branch would rescan and reshuffle
     its whole input, because column pruning makes the branches differ and Spark
     cannot share their exchanges.  The copy also cuts the lineage, so a lost
-    executor never forces recomputation from the raw tables.
+    executor never forces recomputation from the raw tables.  Results may go on
+    reading it lazily, so it is removed when the application ends.
     """
+    from cambio.sources.fs import delete_at_end
+
     spark = df.sparkSession
     location = run_folder(spark, f"stage/{name}")
     df.write.parquet(location)
+    delete_at_end(spark, location)
     return spark.read.schema(df.schema).parquet(location)
 
 

@@ -27,3 +27,9 @@ def write_bytes_once(spark: SparkSession, location: str, data: bytes) -> None:
         out.write(bytearray(data))
     finally:
         out.close()
+
+
+def delete_at_end(spark: SparkSession, location: str) -> None:
+    """Have the file system delete a folder of this run when the application ends."""
+    fs, path = filesystem(spark, location)
+    fs.deleteOnExit(path)
