@@ -61,7 +61,7 @@ def _repeated_words(words: np.ndarray) -> int:
     """Words under windows that are found twice or more in their text."""
     windows = window_hashes(words, REPEAT_WIDTH)
     _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
-    spans = covered(np.flatnonzero(times[which] > 1), REPEAT_WIDTH, len(words)) if len(windows) else []
+    spans = covered(np.flatnonzero(times[which] > 1), REPEAT_WIDTH) if len(windows) else []
     return int(sum(b - a for a, b in spans))
 
 

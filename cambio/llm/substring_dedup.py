@@ -6,8 +6,8 @@ three steps:
 1. Workers hash every window of ``width`` words (Rabin-Karp over word hashes), and deal
    the hashes into slices of the hash space.  Hashes travel packed, a few thousand to a row.
 2. Each slice finds the smallest document that holds each hash.  Every other holder is told
-   which of its windows are repeats.
-3. Each document marks the words under those windows, and under windows that it repeats
+   which of its windows are repeats, by one packed row per slice and block of documents.
+3. Blocks of documents meet what they were told.  Each document marks the words under those windows, and under windows that it repeats
    itself.  Overlapping windows merge into maximal intervals, which are removed.
 
 A worker sends each hash once per piece of text that it reads, whatever the number of
@@ -28,10 +28,12 @@ from cambio.llm.words import SEPARATORS, hash_words, text_bytes, window_hashes
 
 #: Words in a window.
 WIDTH = 20
-#: Bytes of text whose window hashes make up one slice; bounds the memory of a slice's task.
-SLICE_BYTES = 16 << 20
+#: Bytes of text in a block of documents, and those whose window hashes make up one slice of
+#: the hash space; bounds what a task holds at a time.
+PART_BYTES = 16 << 20
 
 _FOUND = "slice int, found boolean, holders binary, hashes binary"
+_TOLD = "block int, holders binary, hashes binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -60,16 +62,19 @@ def _windows(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarr
     return hashes[whole], text[: len(hashes)][whole]
 
 
+def _by_part(part: np.ndarray, holders: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
+    """One packed row per part that occurs: part, holders, hashes."""
+    order = np.argsort(part, kind="stable")
+    part, holders, hashes = part[order], holders[order], hashes[order]
+    cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(part)]):
+        if b > a:
+            yield int(part[a]), _pack(holders[a:b]), _pack(hashes[a:b])
+
+
 def _deal(width: int, slices: int):
     """Hash the windows of each piece of text and deal them into slices."""
 
-    def rows(part: np.ndarray, found: bool, holders: np.ndarray, hashes: np.ndarray) -> Iterator:
-        order = np.argsort(part, kind="stable")
-        part, holders, hashes = part[order], holders[order], hashes[order]
-        cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else []
-        for a, b in zip(cuts, [*cuts[1:], len(part)]):
-            yield int(part[a]), found, _pack(holders[a:b]), _pack(hashes[a:b])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -77,51 +82,55 @@ def _deal(width: int, slices: int):
             if not len(hashes):
                 continue
             hashes, holders, starts, least = _first_holder(hashes, ids[text])
-            slice_of = lambda h: ((h >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
-            out = list(rows(slice_of(hashes[starts]), False, least, hashes[starts]))
+            part = ((hashes[starts] >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+            out = [(p, False, *rest) for p, *rest in _by_part(part, least, hashes[starts])]
             later = holders != np.repeat(least, np.diff(np.append(starts, len(hashes))))
-            out += rows(
-                (holders[later] % slices).astype(np.int32), True, holders[later], hashes[later]
-            )
+            late = _by_part(holders[later] % slices, holders[later], hashes[later])
+            out += [(p, True, *rest) for p, *rest in late]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))],
+                [
+                    pa.array(column, kind)
+                    for column, kind in zip(zip(*out), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))
+                ],
                 ["slice", "found", "holders", "hashes"],
             )
 
     return run
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """The windows of one slice that a smaller document holds too, packed per document."""
-    known = table.column("found").to_numpy()
-    holders, hashes = ([x for x in table.column(c).to_pylist()] for c in ("holders", "hashes"))
-    pick = lambda rows, found, dtype: _unpack([r for r, k in zip(rows, known) if k == found], dtype)
-    late_by, late = pick(holders, True, np.int64), pick(hashes, True, np.uint64)
-    if not known.all():
-        h, by, starts, least = _first_holder(pick(hashes, False, np.uint64), pick(holders, False, np.int64))
-        later = by != np.repeat(least, np.diff(np.append(starts, len(h))))
-        late_by, late = np.append(late_by, by[later]), np.append(late, h[later])
-    order = np.argsort(late_by, kind="stable")
-    late_by, late = late_by[order], late[order]
-    cuts = np.flatnonzero(np.concatenate([[True], late_by[1:] != late_by[:-1]])) if len(late) else np.zeros(0, int)
-    return pa.table(
-        {
-            "doc_id": pa.array(late_by[cuts], pa.int64()),
-            "repeats": pa.array(
-                [late[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(late)])], pa.binary()
-            ),
-        }
-    )
+def _tell(blocks: int):
+    """The windows of one slice that a smaller document holds too, packed per block of documents."""
 
+    def run(table: pa.Table) -> pa.Table:
+        known = table.column("found").to_numpy()
+        holders, hashes = (table.column(c).to_pylist() for c in ("holders", "hashes"))
+        pick = lambda rows, found, dtype: _unpack([r for r, k in zip(rows, known) if k == found], dtype)
+        late_by, late = pick(holders, True, np.int64), pick(hashes, True, np.uint64)
+        if not known.all():
+            h, by, starts, least = _first_holder(
+                pick(hashes, False, np.uint64), pick(holders, False, np.int64)
+            )
+            later = by != np.repeat(least, np.diff(np.append(starts, len(h))))
+            late_by, late = np.append(late_by, by[later]), np.append(late, h[later])
+        rows = list(_by_part(late_by % blocks, late_by, late))
+        block, *packed = zip(*rows) if rows else ((), (), ())
+        return pa.table(
+            {
+                "block": pa.array(block, pa.int32()),
+                "holders": pa.array(packed[0], pa.binary()),
+                "hashes": pa.array(packed[1], pa.binary()),
+            }
+        )
+
+    return run
 
-def covered(starts: np.ndarray, width: int, n_words: int) -> np.ndarray:
+
+def covered(starts: np.ndarray, width: int) -> np.ndarray:
     """Maximal intervals ``[start, end)`` of words under windows that begin at ``starts``."""
     if not len(starts):
         return np.zeros((0, 2), np.int64)
     cut = np.flatnonzero(np.diff(starts) > width)
-    return np.stack(
-        [starts[np.append(0, cut + 1)], np.minimum(starts[np.append(cut, len(starts) - 1)] + width, n_words)], 1
-    )
+    return np.stack([starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)] + width], 1)
 
 
 def without(raw: np.ndarray, intervals: np.ndarray) -> bytes:
@@ -141,34 +150,51 @@ def without(raw: np.ndarray, intervals: np.ndarray) -> bytes:
     return out[np.cumsum(mark[:-1], dtype=np.int8).astype(bool)].tobytes()[:-1]
 
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
 def _remove(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+    """Cut the repeats out of a block of documents."""
+
+    def run(docs: pa.Table, told: pa.Table) -> pa.Table:
+        late_by = _unpack(told.column("holders").to_pylist(), np.int64)
+        late = _unpack(told.column("hashes").to_pylist(), np.uint64)
+        order = np.argsort(late_by, kind="stable")
+        late_by, late = late_by[order], late[order]
+        n_words, spans, texts = [], [], []
+        for batch in pieces(docs.to_batches()):
+            ids = batch.column("doc_id").to_numpy()
+            low, high = (np.searchsorted(late_by, ids, side) for side in ("left", "right"))
             data, offsets = text_bytes(batch.column("text"))
             words, first = hash_words(data, offsets)
-            spans, texts = [], []
-            for i, repeats in enumerate(batch.column("repeats").to_pylist()):
+            for i in range(len(ids)):
                 own = window_hashes(words[first[i] : first[i + 1]], width)
-                again = np.ones(len(own), bool)
-                again[np.unique(own, return_index=True)[1]] = False
-                if repeats:
-                    again |= np.isin(own, np.frombuffer(b"".join(repeats), np.uint64))
-                found = covered(np.flatnonzero(again), width, first[i + 1] - first[i])
+                again = np.isin(own, late[low[i] : high[i]])
+                new = np.zeros(len(own), bool)
+                new[np.unique(own, return_index=True)[1]] = True
+                found = covered(np.flatnonzero(again | ~new), width)
                 spans.append([{"start": int(a), "end": int(b)} for a, b in found])
                 texts.append(without(data[offsets[i] : offsets[i + 1]], found).decode())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(np.diff(first)),
-                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                    pa.array(texts, pa.string()),
-                ],
-                ["doc_id", "n_words", "removed", "kept_text"],
-            )
+            n_words += np.diff(first).tolist()
+        return pa.table(
+            {
+                "doc_id": docs.column("doc_id"),
+                "n_words": pa.array(n_words, pa.int64()),
+                "removed": pa.array(spans, _SPANS),
+                "kept_text": pa.array(texts, pa.string()),
+            }
+        )
 
     return run
 
 
+def _prime_from(n: int) -> int:
+    """The first prime from ``n`` on; ids in regular steps spread evenly over so many blocks."""
+    while any(n % k == 0 for k in range(2, int(n**0.5) + 1)):
+        n += 1
+    return n
+
+
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Cut every word under a window of ``width`` words that also starts earlier.
 
@@ -183,19 +209,15 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
-    known = texts.withColumn("doc_id", F.coalesce("doc_id", nothing_before))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = 1 + size // SLICE_BYTES
-    repeats = (
-        known.mapInArrow(_deal(width, slices), _FOUND)
-        .groupBy("slice")
-        .applyInArrow(_repeats, "doc_id long, repeats binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("repeats").alias("repeats"))
-    )
+    parts = _prime_from(1 + size // PART_BYTES)
+    known = texts.withColumn("doc_id", F.coalesce("doc_id", nothing_before))
+    told = known.mapInArrow(_deal(width, parts), _FOUND).groupBy("slice").applyInArrow(_tell(parts), _TOLD)
     return (
-        known.join(repeats, "doc_id", "left")
-        .mapInArrow(
+        known.withColumn("block", F.pmod("doc_id", F.lit(parts)).cast("int"))
+        .groupBy("block")
+        .cogroup(told.groupBy("block"))
+        .applyInArrow(
             _remove(width),
             "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept_text string",
         )
