@@ -7,7 +7,8 @@ in few n-grams for their size, which gives an exact join in these steps:
 1. Sizes fall into bands such that similar sets lie in the same or in neighbouring bands.
    For a band, a sketch has one more piece than similar sets can differ in n-grams, so
    similar sets agree on a whole piece.  Spark joins on the pieces.
-2. Where many sets share a piece, each is first compared with the most central of them.
+2. Where many sets share a piece, each is first compared with the most central of them,
+   by short sketches and, if these leave a link possible, by the sets.
    Links found so far merge sets into components.
 3. Within pieces that different components still share, workers compare short sketches of
    all members, in blocks.  Pairs whose sketches leave a link possible are compared.
@@ -93,12 +94,18 @@ def fold(sketch: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
 
 
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each set, whatever texts it comes from."""
+    sums = np.array([np.sum(mix(s)) + np.uint64(len(s)) for s in sets], np.uint64)
+    return mix(sums).astype(np.int64)
+
+
 def _describe(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in pieces(batches):
             sets = shingle_sets(batch.column("text"), width)
-            ids = [int(mix(np.sum(mix(s), keepdims=True) + np.uint64(len(s)))[0].astype(np.int64)) for s in sets]
+            ids = set_ids(sets).tolist()
             seen: set[int] = set()
             keys = []
             for i, s in zip(ids, sets):  # of equal sets, one here is enough to join on
@@ -110,8 +117,9 @@ def _describe(width: int, percent: int):
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
+                    pa.array([short_sketch(s).tobytes() for s in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "keys"],
+                ["doc_id", "n_shingles", "set_id", "keys", "sketch"],
             )
 
     return run
@@ -121,14 +129,12 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = shingle_sets(batch.column("text"), width)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("set_id"),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                    pa.array([short_sketch(s).tobytes() for s in sets], pa.binary()),
-                ],
-                ["set_id", "shingles", "sketch"],
+            found = pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["set_id", "shingles"],
             )
+            # Another row may have the id of the chosen one, but not its text.
+            yield found.filter(pa.array(set_ids(sets) == batch.column("set_id").to_numpy()))
 
     return run
 
@@ -146,6 +152,23 @@ def _similar(percent: int):
     return run
 
 
+def _close(percent: int):
+    """Pairs whose sketches leave a link possible."""
+    bands = Bands(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            apart = []
+            for x, y in zip(batch.column("of_a"), batch.column("of_b")):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                least = min(len(x), len(y))
+                apart.append(int(np.bitwise_count(fold(x, least) ^ fold(y, least)).sum()))
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, np.int64) <= bands.most_apart(both)))
+
+    return run
+
+
 def _possible(percent: int):
     """Pairs of different components whose sketches allow a link, per run of equal ``run`` values."""
     bands = Bands(percent)
@@ -202,7 +225,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(
-        texts.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>"),
+        texts.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary"),
         "shingle_sets",
     )
     by_piece = Window.partitionBy("key")
@@ -214,7 +237,12 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .distinct(),
         "shared_pieces",
     )
-    sets = _candidate_sets(texts, described, shared, width)
+    sketches = stage(
+        described.join(shared.select("set_id").distinct(), "set_id", "left_semi")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("chosen"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")),
+        "sketches",
+    )
 
     # Each member against the most central one of its piece.
     sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
@@ -226,10 +254,15 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     )
     a, b = F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b")
     tried = stage(shared.join(leaders, "key").where("leader <> set_id").select(a, b).distinct(), "tried_pairs")
-    links = stage(_linked(tried, sets, percent), "central_links")
+    close = stage(_closest(tried, sketches, percent), "close_pairs")
+    # Later comparisons are among members of pieces with more than two.
+    needed = close.select(F.col("a").alias("set_id")).union(close.select("b"))
+    needed = needed.union(shared.join(sizes.where("members > 2"), "key").select("set_id")).distinct()
+    sets = _sets_of(texts, sketches.join(needed, "set_id", "left_semi"), width)
+    links = stage(_linked(close, sets, percent), "central_links")
     labels = components(links)
 
-    rest = _open_pairs(shared, sets, labels, percent).join(tried, ["a", "b"], "left_anti")
+    rest = _open_pairs(shared, sketches, labels, percent).join(tried, ["a", "b"], "left_anti")
     more = stage(_linked(rest, sets, percent), "other_links")
     if not more.isEmpty():
         labels = components(links.union(more))
@@ -242,21 +275,23 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     return member.join(smallest, "label").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
-def _candidate_sets(texts: DataFrame, described: DataFrame, shared: DataFrame, width: int) -> DataFrame:
-    """``set_id, n, shingles, sketch`` of the sets that share a piece, from one text each."""
-    chosen = (
-        described.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("chosen"))
-    )
-    found = texts.join(chosen.hint("merge"), F.col("doc_id") == F.col("chosen")).select("set_id", "text")
+def _sets_of(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """``set_id, shingles`` of the chosen sets, from one text each."""
+    found = texts.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("chosen")))
     return stage(
-        found.mapInArrow(_sets(width), "set_id long, shingles binary, sketch binary")
-        .withColumn("n", F.octet_length("shingles") / 8),
+        found.select("set_id", "text").mapInArrow(_sets(width), "set_id long, shingles binary"),
         "candidate_sets",
     )
 
 
+def _closest(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sketches leave a link possible; far fewer bytes than the sets."""
+    of = lambda end: sketches.select(
+        F.col("set_id").alias(end), F.col("sketch").alias(f"of_{end}"), F.col("n").alias(f"n_{end}")
+    )
+    return pairs.join(of("b"), "b").join(of("a"), "a").mapInArrow(_close(percent), "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar."""
     of = lambda end: sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"of_{end}"))
@@ -265,7 +300,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _open_pairs(shared: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share a piece and may be similar by their sketches."""
     label = F.coalesce("label", "set_id").alias("label")
     members = shared.join(labels, F.col("set_id") == F.col("node"), "left").select("key", "set_id", label)
@@ -291,7 +326,7 @@ def _open_pairs(shared: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     return (
         members.join(mixed, "key")
         .select("key", "set_id", "label", F.inline(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), pair)))
-        .join(sets.select("set_id", F.col("n").cast("long").alias("n"), "sketch"), "set_id")
+        .join(sketches.select("set_id", "n", "sketch"), "set_id")
         .withColumn("run", F.xxhash64("key", "low", "high"))
         .repartition("run")
         .sortWithinPartitions("run", "set_id")
