@@ -1,7 +1,7 @@
 """Keep one row per key, choosing by an explicit total order.
 
-The choice is a grouped ``max`` over a struct whose leading fields rank the rows,
-so Spark combines map-side before the shuffle and no key is ever sorted whole.
+The choice is a grouped ``max`` over a struct whose leading fields rank the rows.  Spark
+combines within each task before the shuffle, and a key's rows are never held together.
 """
 
 from __future__ import annotations
@@ -14,32 +14,28 @@ from pyspark.sql import functions as F
 from cambio import schemas
 
 
-def keep_best(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the row whose ``rank`` struct is largest.
+def keep_best(df: DataFrame, keys: Sequence[str], rank: Sequence[Column | str]) -> DataFrame:
+    """One row per ``keys``: the row whose ``rank`` values are largest, the first one counting most.
 
-    Struct order puts NULL below any value, so a NULL loses a tie.  Rows equal in
-    ``rank`` are then compared on their remaining columns, making the pick total.
+    A rank is an expression or the name of a column.  Struct order puts NULL below any
+    value, so a NULL loses a tie.  Rows equal in ``rank`` are then compared on their
+    remaining columns, making the pick total.  Each named column is carried once.
     """
-    rest = [c for c in df.columns if c not in keys]
-    best = F.max(
-        F.struct(F.struct(*rank).alias("r"), F.struct(*[F.col(c) for c in rest]).alias("v"))
-    ).alias("_best")
-    return (
-        df.groupBy(*keys)
-        .agg(best)
-        .select(*[F.col(k) for k in keys], *[F.col(f"_best.v.{c}").alias(c) for c in rest])
-        .select(*df.columns)
-    )
-
-
-def newest_first(recency: str) -> list[Column]:
+    named = [r for r in rank if isinstance(r, str)]
+    others = [c for c in df.columns if c not in keys and c not in named]
+    fields = [r if isinstance(r, str) else r.alias(f"_rank{i}") for i, r in enumerate(rank)]
+    kept = [c if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]
+    return df.groupBy(*keys).agg(F.max(F.struct(*fields, *others)).alias("_best")).select(*kept)
+
+
+def newest_first(recency: str) -> list[Column | str]:
     """Rank by newest ``recency``, then larger values in the bar tie-break order."""
-    return [F.col(recency)] + [F.col(c) for c in schemas.VALUE_PRIORITY]
+    return [recency, *schemas.VALUE_PRIORITY]
 
 
-def earliest_first(recency: str) -> list[Column]:
+def earliest_first(recency: str) -> list[Column | str]:
     """Rank by earliest ``recency``, then larger values in the bar tie-break order."""
-    return [-F.unix_micros(F.col(recency))] + [F.col(c) for c in schemas.VALUE_PRIORITY]
+    return [-F.unix_micros(F.col(recency)), *schemas.VALUE_PRIORITY]
 
 
 def dedupe_bars(bars: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def poll_bars(
 
 
 def poll_window(raw: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
-    """Landings a poll at ``as_of`` looks at: received in ``[as_of - lookback, as_of]``.
+    """Landings that can hold a bar of the poll at ``as_of``: received in ``[as_of - lookback, as_of]``.
 
     A bar never lands before it starts, so every bar with ``time >= as_of - lookback``
     that has landed by ``as_of`` is inside this window.

@@ -20,7 +20,7 @@ def _inputs(spark: SparkSession, data_dir: str, staged: bool = False):
     Scoring numbers the series (a count and a join) and validation counts it again,
     so those jobs write the modelled series once first.
     """
-    m = models(spark, data_dir)
+    m = forecast.valid_models(models(spark, data_dir))
     series = forecast.modelled(feature_series(current_hourly(spark, data_dir)), m)
     if staged:
         series = stage(series, "modelled_series")

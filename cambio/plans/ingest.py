@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cambio import schemas
 from cambio.functions.tickers import split_ticker_columns
-from cambio.functions.timefmt import epoch_ms_to_time, iso_text, utc_date
+from cambio.functions.timefmt import epoch_ms_to_time, iso_text, ts_lit, utc_date
 from cambio.operators import aligned, graph, ingest, resample
 from cambio.plans.common import current_hourly, hourly_landings, minute_landings, scalar, stored_hourly
 from cambio.session import run_folder, stage
@@ -52,8 +52,10 @@ def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _default_poll_time(raw: DataFrame, grain: timedelta) -> datetime:
-    """Just after the newest accepted bar closes."""
+    """Just after the newest accepted bar closes; without one, when the last landing came."""
     newest = scalar(landing.accepted(raw), F.max("timestamp"))
+    if newest is None:
+        newest = scalar(raw, F.max(F.unix_millis("received_at"))) or 0
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=newest) + grain
 
 
@@ -64,23 +66,27 @@ def run_poll(
     as_of: datetime,
     lookback: timedelta,
     same_day: bool,
+    location: str | None = None,
 ) -> DataFrame:
-    """Quarantine the poll's rejects, append its bars by UTC date, return what was appended."""
-    folder = run_folder(spark, name)
-    sinks.write_quarantine(
-        landing.reject_bad_rows(ingest.poll_window(raw, as_of, lookback))[1], f"{folder}/quarantine"
-    )
+    """Quarantine rejects, append the poll's bars by UTC date, return the bar table.
+
+    All rejected landings received by ``as_of`` go to quarantine, however short the
+    lookback.  With a ``location``, polls accumulate in one lasting table there.
+    """
+    folder = location or run_folder(spark, name)
+    received = raw.where(F.col("received_at") <= ts_lit(as_of))
+    sinks.write_quarantine(landing.reject_bad_rows(received)[1], f"{folder}/quarantine")
     sinks.append_bars(ingest.poll_bars(raw, as_of, lookback, same_day), f"{folder}/bars")
     return sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS)
 
 
 def ingest_minute_poll(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None,
-    lookback: timedelta = 5 * MINUTE, same_day: bool = False,
+    lookback: timedelta = 5 * MINUTE, same_day: bool = False, location: str | None = None,
 ) -> DataFrame:
     raw = minute_landings(spark, data_dir)
     as_of = as_of or _default_poll_time(raw, MINUTE)
-    return run_poll(spark, raw, "minute_poll", as_of, lookback, same_day)
+    return run_poll(spark, raw, "minute_poll", as_of, lookback, same_day, location)
 
 
 def filter_recent_same_day_as_written(
@@ -94,11 +100,11 @@ def filter_recent_same_day_as_written(
 
 def ingest_hourly_poll(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None,
-    lookback: timedelta = HOUR, same_day: bool = False,
+    lookback: timedelta = HOUR, same_day: bool = False, location: str | None = None,
 ) -> DataFrame:
     raw = hourly_landings(spark, data_dir)
     as_of = as_of or _default_poll_time(raw, HOUR)
-    return run_poll(spark, raw, "hourly_poll", as_of, lookback, same_day)
+    return run_poll(spark, raw, "hourly_poll", as_of, lookback, same_day, location)
 
 
 def backfill_hourly(
@@ -112,12 +118,22 @@ def backfill_hourly(
     return sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS)
 
 
-def upsert_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all hourly landings into the stored table and publish the result atomically."""
+def upsert_hourly_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Merge all hourly landings into the stored table and publish the result atomically.
+
+    With a ``location``, the table lasts there: the first run starts from the stored bars,
+    later ones from the table that the last run published.
+    """
     raw = hourly_landings(spark, data_dir)
-    folder = run_folder(spark, "hourly_upsert")
+    folder = location or run_folder(spark, "hourly_upsert")
+    table = f"{folder}/hourly_bars"
+    stored = (
+        sinks.read_replaced(spark, table, schemas.BARS)
+        if sinks.live_snapshot(spark, table)
+        else stored_hourly(spark, data_dir)
+    )
     sinks.write_quarantine(landing.reject_bad_rows(raw)[1], f"{folder}/quarantine")
-    sinks.replace_table(ingest.merge_bars(stored_hourly(spark, data_dir), raw), f"{folder}/hourly_bars")
+    sinks.replace_table(ingest.merge_bars(stored, raw), table)
     return sinks.read_replaced(spark, f"{folder}/hourly_bars", schemas.BARS)
 
 

@@ -15,6 +15,7 @@ from cambio import schemas
 from cambio.operators import forecast as FC
 from cambio.plans.common import HOURLY_RAW, MINUTE_RAW, models, use_utc
 from cambio.session import run_folder
+from cambio.sources.fs import exists
 from cambio.sources.tables import table_path
 from cambio.streaming import forecast as SF
 from cambio.streaming import ingest as SI
@@ -84,10 +85,12 @@ def stream_top_arbitrage(spark: SparkSession, data_dir: str, lateness: timedelta
 def stream_forecast(spark: SparkSession, data_dir: str, lateness: timedelta = 5 * MINUTE) -> DataFrame:
     """Ingest minute landings and append a forecast for each modelled ticker a batch touches."""
     folder = run_folder(spark, "stream_forecast")
-    m = models(spark, data_dir)
+    m = FC.valid_models(models(spark, data_dir))
     bc = FC.broadcast_models(spark, m)
     after = SF.forecast_after_batch(spark, f"{folder}/bars", f"{folder}/predictions", f"{folder}/tail", m, bc)
     _ingest(spark, data_dir, MINUTE_RAW, folder, MINUTE, lateness, after)
+    if not exists(spark, f"{folder}/predictions"):  # no modelled ticker got a bar
+        return spark.createDataFrame([], schemas.PREDICTIONS)
     return spark.read.schema(schemas.PREDICTIONS).parquet(f"{folder}/predictions").select(
         *schemas.PREDICTIONS.fieldNames()
     )

@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.functions.timefmt import utc_date
-from cambio.sources.fs import filesystem
+from cambio.sources.fs import exists, filesystem
 
 
 def append_partitioned_by_date(df: DataFrame, location: str, time_col: str = "time") -> None:
-    """Append rows under ``date=<UTC date of time_col>`` folders."""
-    df.withColumn("date", utc_date(time_col)).write.mode("append").partitionBy("date").parquet(location)
+    """Append rows under ``date=<UTC date of time_col>`` folders.
+
+    Rows are first brought together by date, so a date gets a few files of good size and
+    not one from every task; a date with very many rows is split again.
+    """
+    df.withColumn("date", utc_date(time_col)).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(location)
 
 
 def append(df: DataFrame, location: str) -> None:
@@ -45,7 +49,16 @@ def append_predictions(preds: DataFrame, location: str) -> None:
 
 
 def write_quarantine(rejected: DataFrame, location: str) -> None:
-    """Append rejected landings with their reason, partitioned by reason."""
+    """Append rejected landings with their reason, partitioned by reason.
+
+    Landings received up to the newest one in quarantine were judged by an earlier run and
+    are left out, so that repeated runs over one history quarantine each landing once.
+    """
+    spark = rejected.sparkSession
+    if exists(spark, location):
+        newest = spark.read.schema(rejected.schema).parquet(location).agg(F.max("received_at")).first()[0]
+        if newest is not None:
+            rejected = rejected.where(F.col("received_at") > F.lit(newest))
     rejected.write.mode("append").partitionBy("reason").parquet(location)
 
 
@@ -84,5 +97,7 @@ def read_replaced(spark: SparkSession, root: str, schema) -> DataFrame:
 
 def read_partitioned(spark: SparkSession, location: str, schema) -> DataFrame:
     """Read back a date-partitioned append table with its declared columns."""
+    if not exists(spark, location):
+        return spark.createDataFrame([], schema)
     cols = [f.name for f in schema.fields]
     return spark.read.schema(schema).parquet(location).select(*[F.col(c) for c in cols])

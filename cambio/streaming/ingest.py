@@ -7,8 +7,9 @@ can come.  Each micro-batch then, in ``foreachBatch``:
 
 1. quarantines rejected and late landings with their reason;
 2. keeps the earliest accepted landing per (ticker, time) within the batch;
-3. drops keys that an earlier batch already wrote (an anti-join against the bar
-   sink, pruned to the times this batch can touch);
+3. drops keys that an earlier batch already wrote, unless the new landing came at the
+   same instant with larger values (a join with the bar sink, pruned to the times this
+   batch can touch; readers then take the larger one);
 4. writes the new bars to ``<sink>/batch_id=<id>``, once (``write_batch_once``).
 
 Step 4 makes a replayed batch idempotent, and step 3 only looks at lower batch
@@ -102,9 +103,17 @@ def _ingest(spark, batch, batch_id, sink, quarantine, grain, lateness) -> None:
                 (F.col("batch_id") < F.lit(batch_id))
                 & (F.col("time") >= F.timestamp_micros(F.lit(earliest)))
             )
-            .select("ticker", "time")
+            .select(*schemas.BAR_COLUMNS)
+        )
+        values = lambda prefix: F.struct(*[F.col(prefix + c) for c in schemas.VALUE_PRIORITY])
+        known = first_landing(written)
+        known = known.select("ticker", "time", *[F.col(c).alias(f"_{c}") for c in ("created_at", *schemas.VALUE_PRIORITY)])
+        better = (F.col("created_at") == F.col("_created_at")) & (values("") > values("_"))
+        bars = (
+            bars.join(known, ["ticker", "time"], "left")
+            .where(F.col("_created_at").isNull() | better)
+            .select(*schemas.BAR_COLUMNS)
         )
-        bars = bars.join(written, ["ticker", "time"], "left_anti")
     write_batch_once(bars, f"{sink}/batch_id={batch_id}")
 
 
@@ -137,5 +146,5 @@ def stream_ingest(
 
 
 def read_bar_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Everything the ingest stream has written, as bars."""
-    return spark.read.schema(schemas.BARS).parquet(sink).select(*schemas.BAR_COLUMNS)
+    """The bars that the ingest stream has written, one per ticker and time."""
+    return first_landing(spark.read.schema(schemas.BARS).parquet(sink).select(*schemas.BAR_COLUMNS))
