@@ -8,7 +8,7 @@ in order stays as it is.
 
 The costs of a stretch of turns are a small table: from each speaker before it to each
 speaker at its end.  Tables of consecutive stretches combine, so a conversation of any
-length is worked on in parts by many tasks, with the same result as in one.
+length is worked on in parts by many tasks, at the same cost as in one.
 """
 
 from __future__ import annotations
@@ -92,9 +92,10 @@ def cheapest(tables: Sequence[np.ndarray], enter: int = 0, leave: int | None = N
 def render(roles: Sequence[int], texts: Sequence[str], enter: int, leave: int | None, last: bool) -> dict:
     """The text of one part of a conversation and the repairs in it."""
     out, before = [], enter
-    counts = {"merged": 0, "relabelled": 0, "inserted": 0}
+    counts = {"merged": 0, "relabelled": 0, "inserted": 0, "cost": 0}
     for role, text, speaker in zip(roles, texts, cheapest([TURN[r] for r in roles], enter, leave)):
         text = text.replace("<|im_", "<| im_")  # a text can't open or close a turn
+        counts["cost"] += int(TURN[role][before, speaker])
         if speaker == before:
             out += [JOINT, text]
             counts["merged"] += 1
@@ -152,10 +153,10 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("conv_id"),
                 batch.column("part"),
                 pa.array([len(r) for r in batch.column("roles")], pa.int64()),
-                *(column(k, pa.int64()) for k in ("merged", "relabelled", "inserted")),
+                *(column(k, pa.int64()) for k in ("merged", "relabelled", "inserted", "cost")),
                 column("text", pa.string()),
             ],
-            ["conv_id", "part", "n_turns", "merged", "relabelled", "inserted", "text"],
+            ["conv_id", "part", "n_turns", "merged", "relabelled", "inserted", "cost", "text"],
         )
 
 
@@ -172,7 +173,7 @@ def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Repair the roles of every conversation and render it.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns a row per
-    conversation and ``part`` of it: the numbers of turns and of each repair, and ``text``.
+    conversation and ``part`` of it: the numbers of turns and of each repair, their cost, and ``text``.
     Conversations whose turn numbers stay below ``part_turns`` have one part; the parts of
     longer ones, joined in order, are their text.  Turns without a number come last, those
     with equal numbers by role and text, and none is dropped.  A null text is empty.  Turns
@@ -208,7 +209,7 @@ def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         .select("conv_id", "part", "roles", "texts", "enter", "leave", "last")
         .mapInArrow(
             _render,
-            "conv_id long, part long, n_turns long, merged long, relabelled long, inserted long, text string",
+            "conv_id long, part long, n_turns long, merged long, relabelled long, inserted long, cost long, text string",
         )
     )
 
