@@ -100,26 +100,36 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return mix(sums).astype(np.int64)
 
 
-def _describe(width: int, percent: int):
+def _describe(width: int):
+    """The size, the id and a short sketch of every text's set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = Bands(percent)
         for batch in pieces(batches):
             sets = shingle_sets(batch.column("text"), width)
-            ids = set_ids(sets).tolist()
-            seen: set[int] = set()
-            keys = []
-            for i, s in zip(ids, sets):  # of equal sets, one here is enough to join on
-                keys.append(None if i in seen or not len(s) else piece_keys(s, bands).astype(np.int64))
-                seen.add(i)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(ids, pa.int64()),
-                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(set_ids(sets)),
                     pa.array([short_sketch(s).tobytes() for s in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "keys", "sketch"],
+                ["doc_id", "n_shingles", "set_id", "sketch"],
+            )
+
+    return run
+
+
+def _keys(width: int, percent: int):
+    """The join keys of every set, once for equal sets that come together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(percent)
+        for batch in pieces(batches):
+            sets = shingle_sets(batch.column("text"), width)
+            different = {i: s for i, s in zip(set_ids(sets).tolist(), sets) if len(s)}
+            keys = [piece_keys(s, bands).astype(np.int64) for s in different.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(different, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["set_id", "keys"]
             )
 
     return run
@@ -225,12 +235,14 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(
-        texts.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary"),
+        texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id long, sketch binary"),
         "shingle_sets",
     )
     by_piece = Window.partitionBy("key")
     shared = stage(
-        described.select(F.explode("keys").alias("key"), "set_id")
+        texts.select("text")
+        .mapInArrow(_keys(width, percent), "set_id long, keys array<long>")
+        .select(F.explode("keys").alias("key"), "set_id")
         .withColumns({"least": F.min("set_id").over(by_piece), "most": F.max("set_id").over(by_piece)})
         .where("least <> most")
         .select("key", "set_id")
