@@ -67,7 +67,11 @@ class Bands:
 
 
 def piece_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Join keys: the pieces of the set's sketches for its own band and the next larger one."""
+    """Join keys: the pieces of the set's sketches for its own band and the next larger one.
+
+    These sketches have a bit for every possible n-gram, so a piece is not stored but known
+    by the XOR of the hashes of its odd bits: equal pieces have equal keys.
+    """
     own, keys = bands.of(len(shingles)), []
     for band in (own, own + 1):
         n = bands.pieces(band)
@@ -76,7 +80,7 @@ def piece_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         piece = ((shingles >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         sketch = np.zeros(n, np.uint64)
-        sketch[piece[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (shingles & np.uint64(63)), starts)
+        sketch[piece[starts]] = np.bitwise_xor.reduceat(shingles, starts)
         place = np.uint64(band << 32) + np.arange(n, dtype=np.uint64)
         keys.append(mix(sketch ^ mix(place)))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
@@ -267,16 +271,12 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     a, b = F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b")
     tried = stage(shared.join(leaders, "key").where("leader <> set_id").select(a, b).distinct(), "tried_pairs")
     close = stage(_closest(tried, sketches, percent), "close_pairs")
-    # Later comparisons are among members of pieces with more than two.
-    needed = close.select(F.col("a").alias("set_id")).union(close.select("b"))
-    needed = needed.union(shared.join(sizes.where("members > 2"), "key").select("set_id")).distinct()
-    sets = _sets_of(texts, sketches.join(needed, "set_id", "left_semi"), width)
-    links = stage(_linked(close, sets, percent), "central_links")
+    links = stage(_linked(close, _sets_of(texts, sketches, close, width), percent), "central_links")
     labels = components(links)
 
-    rest = _open_pairs(shared, sketches, labels, percent).join(tried, ["a", "b"], "left_anti")
-    more = stage(_linked(rest, sets, percent), "other_links")
-    if not more.isEmpty():
+    rest = stage(_open_pairs(shared, sketches, labels, percent).join(tried, ["a", "b"], "left_anti"), "open_pairs")
+    if not rest.isEmpty():
+        more = _linked(rest, _sets_of(texts, sketches, rest, width), percent)
         labels = components(links.union(more))
 
     label = F.coalesce("label", "set_id")
@@ -287,9 +287,11 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     return member.join(smallest, "label").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
-def _sets_of(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """``set_id, shingles`` of the chosen sets, from one text each."""
-    found = texts.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("chosen")))
+def _sets_of(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``set_id, shingles`` of the sets in ``pairs``, from one text each."""
+    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    chosen = stage(sketches.select("set_id", "chosen").join(needed, "set_id", "left_semi"), "chosen_texts")
+    found = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")))
     return stage(
         found.select("set_id", "text").mapInArrow(_sets(width), "set_id long, shingles binary"),
         "candidate_sets",
