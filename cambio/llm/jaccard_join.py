@@ -5,8 +5,10 @@ sketches differ in at most as many bits as the sets differ in n-grams.  Similar
 in few n-grams for their size, which gives an exact join in these steps:
 
 1. Sizes fall into bands such that similar sets lie in the same or in neighbouring bands.
-   For a band, a sketch has one more piece than similar sets can differ in n-grams, so
-   similar sets agree on a whole piece.  Spark joins on the pieces.
+   For a band, a sketch has more pieces than similar sets can differ in n-grams, so similar
+   sets agree on several whole pieces.  Nearly empty pieces are equal in many sets by
+   chance.  Each set therefore leaves out its lightest pieces, as many as it can without
+   losing the heaviest piece it has in common with a similar set.  Spark joins on the rest.
 2. Where many sets share a piece, each is first compared with the most central of them,
    by short sketches and, if these leave a link possible, by the sets.
    Links found so far merge sets into components.
@@ -60,29 +62,38 @@ class Bands:
             self.ends.append((self.ends[-1] + 1) * 100 // self.percent)
         return int(np.searchsorted(self.ends, size))
 
-    def pieces(self, band: int) -> int:
+    def pieces(self, band: int) -> tuple[int, int]:
+        """How many pieces a sketch of the band has, and how many of them to join on.
+
+        Similar sets disagree on fewer pieces than are joined on.  So they agree on more
+        pieces than each leaves out, and the heaviest of those is left out by neither.
+        """
         while len(self.ends) <= band:
             self.of(self.ends[-1] + 1)
-        return self.most_apart(2 * self.ends[band]) + 1
+        joined = self.most_apart(2 * self.ends[band]) + 1
+        return joined + joined // 4 + 1, joined
 
 
 def piece_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Join keys: the pieces of the set's sketches for its own band and the next larger one.
+    """Join keys: the heavy pieces of the set's sketches for its own and the next larger band.
 
     These sketches have a bit for every possible n-gram, so a piece is not stored but known
-    by the XOR of the hashes of its odd bits: equal pieces have equal keys.
+    by the XOR of the hashes of its odd bits: equal pieces have equal keys.  The lowest bit
+    of a key tells whether the sketch is that of the set's own band.
     """
     own, keys = bands.of(len(shingles)), []
     for band in (own, own + 1):
-        n = bands.pieces(band)
-        if n == 1:  # similar sets of this band are equal
+        n, joined = bands.pieces(band)
+        if joined == 1:  # similar sets of this band are equal
             continue
         piece = ((shingles >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         sketch = np.zeros(n, np.uint64)
         sketch[piece[starts]] = np.bitwise_xor.reduceat(shingles, starts)
-        place = np.uint64(band << 32) + np.arange(n, dtype=np.uint64)
-        keys.append(mix(sketch ^ mix(place)))
+        heavy = np.argsort(np.bincount(piece, minlength=n), kind="stable")[n - joined :]
+        place = np.uint64(band << 32) + heavy.astype(np.uint64)
+        key = mix(sketch[heavy] ^ mix(place))
+        keys.append(key | np.uint64(1) if band == own else key & ~np.uint64(1))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -247,8 +258,10 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         texts.select("text")
         .mapInArrow(_keys(width, percent), "set_id long, keys array<long>")
         .select(F.explode("keys").alias("key"), "set_id")
+        .select(F.shiftright("key", 1).alias("key"), "set_id", F.col("key").bitwiseAND(1).alias("own"))
         .withColumns({"least": F.min("set_id").over(by_piece), "most": F.max("set_id").over(by_piece)})
-        .where("least <> most")
+        .withColumn("in_band", F.max("own").over(by_piece))
+        .where("least <> most AND in_band = 1")  # sets of the band below meet in their own pieces
         .select("key", "set_id")
         .distinct(),
         "shared_pieces",
