@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cambio.functions.cycles import cycle_path, cycle_product, opportunity_label, spread
 from cambio.functions.tickers import make_ticker
 from cambio.operators import graph
+from cambio.operators.series import number_rows
+from cambio.session import stage
 
 _ALIGNED = ["time", "ticker1", "ticker2", "ticker3", "rate1", "rate2", "rate3"]
 
@@ -164,3 +166,26 @@ def cycle_spread_stats(scan: DataFrame) -> DataFrame:
         F.max("spread").alias("max_spread"),
         F.count_if(F.col("arbitrage_result") == "Opportunity").alias("n_opportunities"),
     )
+
+
+def opportunity_runs(scan: DataFrame) -> DataFrame:
+    """Runs of consecutive minutes in which a cycle stays flagged, one row per run.
+
+    Takes the rows of ``complete_cycle_scan`` over minute bars.  Within a run, the time and
+    the position among the cycle's flagged minutes rise together, so their difference names
+    the run.  Positions come from counts per day, and no task sorts a cycle's whole history.
+    """
+    cycle = ["ticker1", "ticker2", "ticker3"]
+    flagged = stage(filter_opportunities(scan).select(*cycle, "time", "spread"), "flagged_minutes")
+    numbered = number_rows(flagged, cycle, [F.col("time")], F.to_date("time"))
+    run = F.unix_seconds("time") - F.col("_rn") * 60
+    return (
+        numbered.groupBy(*cycle, run.alias("run"))
+        .agg(
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
+            F.count(F.lit(1)).alias("n_minutes"),
+            F.max("spread").alias("peak_spread"),
+        )
+        .drop("run")
+    )

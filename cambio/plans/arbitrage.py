@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cambio import schemas
 from cambio.operators import aligned, arbitrage, graph
-from cambio.plans.common import after_newest_bar, current_hourly, latest_write, stored_hourly
-from cambio.session import run_folder, stage
+from cambio.operators.dedupe import dedupe_bars
+from cambio.plans.common import MINUTE_BARS, after_newest_bar, current_hourly, latest_write, stored_hourly
+from cambio.session import run_folder, stage, use_utc
 from cambio.sources import sinks
+from cambio.sources.tables import scan_bars, table_path
 
 #: Default triangle for the leg filters: EUR -> USD -> JPY -> EUR.
 DEFAULT_TRIANGLE = ["C:EURUSD", "C:USDJPY", "C:JPYEUR"]
@@ -108,3 +110,12 @@ def top_arbitrage_by_time(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 
 def arbitrage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.best_cycle_series(current_hourly(spark, data_dir), _edges(spark, data_dir))
+
+
+def arbitrage_persistence(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    """How long each cycle stays mispriced: runs of flagged minutes with their peak spread."""
+    use_utc(spark)
+    stored = scan_bars(spark, table_path(data_dir, MINUTE_BARS))
+    priced = dedupe_bars(stored).where("closing_price > 0 AND NOT isnan(closing_price)")
+    edges = stage(graph.pair_edges(stored), "edges")
+    return aligned.opportunity_runs(aligned.complete_cycle_scan(priced, threshold, edges))

@@ -186,3 +186,18 @@ SELECT time, CAST(row_number() OVER (PARTITION BY time ORDER BY value DESC, path
 FROM complete QUALIFY rank <= 3"""
 
 ARBITRAGE_SERIES_SQL = f"{_COMPLETE} SELECT time, max(value) AS value FROM complete GROUP BY time"
+
+_MINUTE_COMPLETE = _COMPLETE.replace("fx_hourly_bars", "fx_minute_bars").replace(
+    "closing_price IS NOT NULL", "closing_price > 0"
+).replace(
+    "SELECT c1.time,", "SELECT c1.time, y.t1 AS ticker1, y.t2 AS ticker2, y.t3 AS ticker3,"
+)
+
+ARBITRAGE_PERSISTENCE_SQL = f"""{_MINUTE_COMPLETE}, flagged AS (
+  SELECT ticker1, ticker2, ticker3, time, value - 1 AS spread,
+         time - to_minutes(row_number() OVER (PARTITION BY ticker1, ticker2, ticker3 ORDER BY time)) AS run
+  FROM complete WHERE value - 1 > 0.01 AND NOT isnan(value)
+)
+SELECT ticker1, ticker2, ticker3, min(time) AS start_time, max(time) AS end_time,
+       count(*) AS n_minutes, max(spread) AS peak_spread
+FROM flagged GROUP BY ticker1, ticker2, ticker3, run"""

@@ -14,6 +14,7 @@ from cambio.sources.tables import scan_bars, scan_landings, scan_models, table_p
 MINUTE_RAW = "fx_minute_raw"
 HOURLY_RAW = "fx_hourly_raw"
 HOURLY_BARS = "fx_hourly_bars"
+MINUTE_BARS = "fx_minute_bars"
 MODELS = "forecast_models"
 
 
