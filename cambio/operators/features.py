@@ -150,6 +150,21 @@ def standardize_targets(examples: DataFrame, stats: DataFrame, n_out: int = N_OU
     return j.withColumn("target_scaled", scaled).drop("target_mean", "target_sd")
 
 
+def example_keys(series: DataFrame) -> DataFrame:
+    """``ticker, time`` of the training examples, from row positions and without windows.
+
+    An example needs ``N_IN`` bars of its ticker before it and ``N_OUT`` after it.
+    """
+    keys = series.select("ticker", "time")
+    last = keys.groupBy("ticker").agg((F.count(F.lit(1)) - F.lit(N_OUT)).alias("_last"))
+    return (
+        number_series(keys)
+        .join(last, "ticker")
+        .where((F.col("_rn") > N_IN) & (F.col("_rn") <= F.col("_last")))
+        .select("ticker", "time")
+    )
+
+
 def _lazy(df: DataFrame, name: str) -> DataFrame:
     return df
 

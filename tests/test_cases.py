@@ -193,7 +193,9 @@ def test_window_counts_stats_and_sequences(spark):
     assert first["target"] == [26.0, 27.0, 28.0]
     assert first["target_scaled"] == pytest.approx([-1.0, -1.0, -1.0])
     assert [e["target"][0] for e in examples] == [26.0, 27.0, 28.0]
-    split_rows = split.train_val_split(features.training_set(_ramp(spark)).select("ticker", "time"))
+    examples = features.training_set(_ramp(spark)).select("ticker", "time")
+    assert sorted(features.example_keys(_ramp(spark)).collect()) == sorted(examples.collect())
+    split_rows = split.train_val_split(examples)
     assert sorted(r["split"] for r in split_rows.collect()) == ["train", "train", "validation"]
 
 
