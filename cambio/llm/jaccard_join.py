@@ -4,11 +4,11 @@ A text's set of n-grams is XOR-hashed into bit sketches: every n-gram flips one
 sketches differ in at most as many bits as the sets differ in n-grams.  Similar sets differ
 in few n-grams for their size, which gives an exact join in these steps:
 
-1. Sizes fall into bands such that similar sets lie in the same or in neighbouring bands.
+1. Sizes fall into wide bands, and similar sets lie in the same or in neighbouring bands.
    For a band, a sketch has more pieces than similar sets can differ in n-grams, so similar
-   sets agree on several whole pieces.  Nearly empty pieces are equal in many sets by
-   chance.  Each set therefore leaves out its lightest pieces, as many as it can without
-   losing the heaviest piece it has in common with a similar set.  Spark joins on the rest.
+   sets agree on several whole pieces.  Each set leaves out its lightest pieces, as many as
+   its own size allows without losing the heaviest piece it has in common with a similar
+   set.  These are also the pieces that many sets share by chance.  Spark joins on the rest.
 2. Where many sets share a piece, each is first compared with the most central of them,
    by short sketches and, if these leave a link possible, by the sets.
    Links found so far merge sets into components.
@@ -57,35 +57,45 @@ class Bands:
         """Largest symmetric difference of two similar sets whose sizes add up to ``sizes``."""
         return (100 - self.percent) * sizes // (100 + self.percent)
 
+    def largest_partner(self, size: int) -> int:
+        return size * 100 // self.percent
+
     def of(self, size: int) -> int:
         while self.ends[-1] < size:
-            self.ends.append((self.ends[-1] + 1) * 100 // self.percent)
+            after = self.ends[-1] + 1
+            self.ends.append(max(2 * after, self.largest_partner(after)))
         return int(np.searchsorted(self.ends, size))
 
-    def pieces(self, band: int) -> tuple[int, int]:
-        """How many pieces a sketch of the band has, and how many of them to join on.
+    def joined(self, size: int) -> int:
+        """How many pieces a set of this size is joined on: one more than it can disagree on.
 
-        Similar sets disagree on fewer pieces than are joined on.  So they agree on more
-        pieces than each leaves out, and the heaviest of those is left out by neither.
+        Of the pieces it agrees on with a similar set, the heaviest is then always among
+        them, as it is for the other set.
         """
+        return self.most_apart(size + self.largest_partner(size)) + 1
+
+    def pieces(self, band: int) -> int:
+        """How many pieces a sketch of the band has: more than any of its sets is joined on."""
         while len(self.ends) <= band:
             self.of(self.ends[-1] + 1)
-        joined = self.most_apart(2 * self.ends[band]) + 1
-        return joined + joined // 4 + 1, joined
+        most = self.joined(self.ends[band])
+        return most + most // 4 + 1
 
 
 def piece_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Join keys: the heavy pieces of the set's sketches for its own and the next larger band.
+    """Join keys: the heavy pieces of the set's sketch for its band.
 
+    A set with possible partners in the next larger band has keys for that band as well.
     These sketches have a bit for every possible n-gram, so a piece is not stored but known
     by the XOR of the hashes of its odd bits: equal pieces have equal keys.  The lowest bit
     of a key tells whether the sketch is that of the set's own band.
     """
-    own, keys = bands.of(len(shingles)), []
-    for band in (own, own + 1):
-        n, joined = bands.pieces(band)
-        if joined == 1:  # similar sets of this band are equal
-            continue
+    size, keys = len(shingles), []
+    own, joined = bands.of(size), bands.joined(size)
+    if joined == 1:  # only equal sets are similar
+        return np.zeros(0, np.uint64)
+    for band in (own, own + 1) if bands.largest_partner(size) > bands.ends[own] else (own,):
+        n = bands.pieces(band)
         piece = ((shingles >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         sketch = np.zeros(n, np.uint64)
@@ -94,7 +104,7 @@ def piece_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         place = np.uint64(band << 32) + heavy.astype(np.uint64)
         key = mix(sketch[heavy] ^ mix(place))
         keys.append(key | np.uint64(1) if band == own else key & ~np.uint64(1))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    return np.concatenate(keys)
 
 
 def short_sketch(shingles: np.ndarray) -> np.ndarray:
