@@ -8,6 +8,8 @@ rotations are produced after the aggregation without moving data.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -189,3 +191,26 @@ def opportunity_runs(scan: DataFrame) -> DataFrame:
         )
         .drop("run")
     )
+
+
+def delayed_returns(scan: DataFrame, delay: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """What each cycle would have returned ``delay`` after it was flagged, one row per cycle.
+
+    Takes the rows of ``complete_cycle_scan``, which are read twice.  A signal is filled if
+    the cycle is complete at exactly the later time; its return is the spread at that time.
+    """
+    cycle = ["ticker1", "ticker2", "ticker3"]
+    later = scan.select(*cycle, (F.col("time") - F.lit(delay)).alias("time"), F.col("spread").alias("gain"))
+    signals = filter_opportunities(scan).select(*cycle, "time", "spread")
+    return (
+        signals.join(later, [*cycle, "time"], "left")
+        .groupBy(*cycle)
+        .agg(
+            F.count(F.lit(1)).alias("signals"),
+            F.count("gain").alias("filled"),
+            F.avg(F.when(F.col("gain").isNotNull(), F.col("spread"))).alias("mean_signal"),
+            F.avg("gain").alias("mean_return"),
+            F.min("gain").alias("worst_return"),
+            F.count_if(F.col("gain") > 0).alias("profitable"),
+        )
+    )

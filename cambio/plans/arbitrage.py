@@ -112,10 +112,22 @@ def arbitrage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.best_cycle_series(current_hourly(spark, data_dir), _edges(spark, data_dir))
 
 
-def arbitrage_persistence(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
-    """How long each cycle stays mispriced: runs of flagged minutes with their peak spread."""
+def _minute_cycles(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    """Every complete cycle at every minute of the stored minute bars with a positive close."""
     use_utc(spark)
     stored = scan_bars(spark, table_path(data_dir, MINUTE_BARS))
     priced = dedupe_bars(stored).where("closing_price > 0 AND NOT isnan(closing_price)")
     edges = stage(graph.pair_edges(stored), "edges")
-    return aligned.opportunity_runs(aligned.complete_cycle_scan(priced, threshold, edges))
+    return aligned.complete_cycle_scan(priced, threshold, edges)
+
+
+def arbitrage_persistence(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    """How long each cycle stays mispriced: runs of flagged minutes with their peak spread."""
+    return aligned.opportunity_runs(_minute_cycles(spark, data_dir, threshold))
+
+
+def arbitrage_backtest(
+    spark: SparkSession, data_dir: str, threshold: float = 0.01, delay: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """Whether flagged cycles could have been traded: their returns at the closes ``delay`` later."""
+    return aligned.delayed_returns(stage(_minute_cycles(spark, data_dir, threshold), "minute_cycles"), delay)

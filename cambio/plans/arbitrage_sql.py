@@ -201,3 +201,14 @@ ARBITRAGE_PERSISTENCE_SQL = f"""{_MINUTE_COMPLETE}, flagged AS (
 SELECT ticker1, ticker2, ticker3, min(time) AS start_time, max(time) AS end_time,
        count(*) AS n_minutes, max(spread) AS peak_spread
 FROM flagged GROUP BY ticker1, ticker2, ticker3, run"""
+
+ARBITRAGE_BACKTEST_SQL = f"""{_MINUTE_COMPLETE}, spreads AS (
+  SELECT ticker1, ticker2, ticker3, time, value - 1 AS spread FROM complete WHERE NOT isnan(value)
+)
+SELECT s.ticker1, s.ticker2, s.ticker3, count(*) AS signals, count(l.spread) AS filled,
+       avg(s.spread) FILTER (l.spread IS NOT NULL) AS mean_signal, avg(l.spread) AS mean_return,
+       min(l.spread) AS worst_return, count(*) FILTER (l.spread > 0) AS profitable
+FROM spreads s LEFT JOIN spreads l
+  ON l.ticker1 = s.ticker1 AND l.ticker2 = s.ticker2 AND l.ticker3 = s.ticker3
+  AND l.time = s.time + INTERVAL 1 MINUTE
+WHERE s.spread > 0.01 GROUP BY s.ticker1, s.ticker2, s.ticker3"""

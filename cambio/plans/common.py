@@ -15,6 +15,7 @@ MINUTE_RAW = "fx_minute_raw"
 HOURLY_RAW = "fx_hourly_raw"
 HOURLY_BARS = "fx_hourly_bars"
 MINUTE_BARS = "fx_minute_bars"
+HOURLY_HISTORY = "fx_hourly_history"
 MODELS = "forecast_models"
 
 

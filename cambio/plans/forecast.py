@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cambio import schemas
 from cambio.operators import forecast
 from cambio.operators.features import feature_series
-from cambio.plans.common import current_hourly, latest_write, models, stored_hourly
+from cambio.operators.dedupe import dedupe_bars
+from cambio.plans.common import HOURLY_HISTORY, current_hourly, latest_write, models, stored_hourly
 from cambio.session import run_folder, stage
 from cambio.sources import sinks
+from cambio.sources.tables import scan_bars, table_path
 
 
 def _inputs(spark: SparkSession, data_dir: str, staged: bool = False):
@@ -49,6 +51,14 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.predicted_vs_actual(series, m, bc)
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored models beat repeating the last close, on the long hourly history."""
+    m = forecast.valid_models(models(spark, data_dir))
+    current = dedupe_bars(scan_bars(spark, table_path(data_dir, HOURLY_HISTORY)))
+    series = stage(forecast.modelled(feature_series(current), m), "modelled_series")
+    return forecast.forecast_skill(series, m, forecast.broadcast_models(spark, m))
+
+
 def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Forecast the next three closes of every modelled ticker and append the rows."""
     series, m, bc = _inputs(spark, data_dir)

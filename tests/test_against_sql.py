@@ -43,6 +43,7 @@ CASES = {
     "top_arbitrage_by_time": (A.top_arbitrage_by_time, AS.TOP_ARBITRAGE_BY_TIME_SQL),
     "arbitrage_series": (A.arbitrage_series, AS.ARBITRAGE_SERIES_SQL),
     "arbitrage_persistence": (A.arbitrage_persistence, AS.ARBITRAGE_PERSISTENCE_SQL),
+    "arbitrage_backtest": (A.arbitrage_backtest, AS.ARBITRAGE_BACKTEST_SQL),
     "distinct_tickers": (I.distinct_tickers, IS.DISTINCT_TICKERS_SQL),
     "split_ticker": (I.split_ticker, IS.SPLIT_TICKER_SQL),
     "epoch_to_time": (I.epoch_to_time, IS.EPOCH_TO_TIME_SQL),
@@ -66,7 +67,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name", ["arbitrage_persistence", "dedupe_bars", "triangle_opportunity_scan", "resample_bars", "reject_bad_rows"])
+@pytest.mark.parametrize("name", ["arbitrage_backtest", "arbitrage_persistence", "dedupe_bars", "triangle_opportunity_scan", "resample_bars", "reject_bad_rows"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     import os
 
