@@ -1,9 +1,8 @@
 """Per-timestamp triangle tests: the legs of each cycle aligned on exact bar time.
 
-Bars are joined to the small leg table of the currency graph (each bar fans out to
-the cycles that use its ticker), then grouped by (cycle, time).  The cycle is keyed
-by its smallest-code rotation, so the shuffle carries one copy per cycle; the other
-rotations are produced after the aggregation without moving data.
+The bars of a time are brought together once, as a map from ticker to close.  Cycles are
+then formed inside that row, and whatever groups or ranks them by time needs no further
+shuffle.  ``current`` must have one row per (ticker, time).
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cambio.functions.cycles import cycle_path, cycle_product, opportunity_label, spread
-from cambio.functions.tickers import make_ticker
 from cambio.operators import graph
 from cambio.operators.series import number_rows
 from cambio.session import stage
@@ -23,41 +21,18 @@ from cambio.session import stage
 _ALIGNED = ["time", "ticker1", "ticker2", "ticker3", "rate1", "rate2", "rate3"]
 
 
-def cycle_legs(cycles: DataFrame) -> DataFrame:
-    """Long form of the cycle table: one row per (cycle, leg position, ticker)."""
-    return cycles.select(
-        "a", "b", "c", "ticker1", "ticker2", "ticker3",
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("pos"), F.col("ticker1").alias("leg")),
-                F.struct(F.lit(2).alias("pos"), F.col("ticker2").alias("leg")),
-                F.struct(F.lit(3).alias("pos"), F.col("ticker3").alias("leg")),
-            )
-        ),
-    )
-
-
-def _leg_rate(i: int):
-    return F.max(F.when(F.col("pos") == i, F.col("closing_price"))).alias(f"rate{i}")
-
-
 def _aligned_cycles(current: DataFrame, cycles: DataFrame) -> DataFrame:
-    legs = cycle_legs(cycles).select("a", "b", "c", "pos", "leg")
-    closes = current.select(F.col("ticker").alias("leg"), "time", "closing_price")
-    # The shuffle key is the three codes and the time; the leg tickers follow from
-    # the codes and are rebuilt after the aggregation.
-    return (
-        closes.join(legs, "leg")
-        .groupBy("a", "b", "c", "time")
-        .agg(_leg_rate(1), _leg_rate(2), _leg_rate(3))
-        .select(
-            "a", "b", "c",
-            make_ticker("a", "b").alias("ticker1"),
-            make_ticker("b", "c").alias("ticker2"),
-            make_ticker("c", "a").alias("ticker3"),
-            "time", "rate1", "rate2", "rate3",
-        )
-    )
+    """Every cycle at every time, with the closes of its legs; NULL where a leg has none.
+
+    The cycles enter as one constant array, whose size depends on the currencies alone.
+    """
+    legs = ["a", "b", "c", "ticker1", "ticker2", "ticker3"]
+    every = cycles.agg(F.collect_list(F.struct(*legs))).scalar()
+    closes = F.map_from_entries(F.collect_list(F.struct("ticker", "closing_price"))).alias("closes")
+    at_time = current.groupBy("time").agg(closes).select("time", "closes", F.inline(every))
+    has_bar = [F.map_contains_key("closes", F.col(f"ticker{i}")) for i in (1, 2, 3)]
+    rates = [F.try_element_at("closes", F.col(f"ticker{i}")).alias(f"rate{i}") for i in (1, 2, 3)]
+    return at_time.where(has_bar[0] | has_bar[1] | has_bar[2]).select(*legs, "time", *rates)
 
 
 def align_cycles(current: DataFrame, edges: DataFrame | None = None) -> DataFrame:

@@ -36,6 +36,11 @@ BARS = T.StructType(
 
 BAR_COLUMNS = [f.name for f in BARS.fields]
 
+#: Bars of a coarser grain, with the number of minutes behind each.
+RESAMPLED = T.StructType(
+    [BARS["ticker"], BARS["time"], *BARS.fields[:7], T.StructField("n_minutes", T.LongType())]
+)
+
 #: The six model inputs, in the fixed feature order.
 FEATURES = [
     "closing_price",
@@ -95,6 +100,26 @@ ARBITRAGE = T.StructType(
     ]
 )
 
+#: Flagged triangles of single minutes.
+OPPORTUNITIES = T.StructType(
+    [
+        T.StructField("time", T.TimestampType()),
+        *[T.StructField(f"ticker{i}", T.StringType()) for i in (1, 2, 3)],
+        *[T.StructField(f"rate{i}", T.DoubleType()) for i in (1, 2, 3)],
+        T.StructField("spread", T.DoubleType()),
+    ]
+)
+
+#: The best cycles of single minutes.
+TOP_CYCLES = T.StructType(
+    [
+        T.StructField("time", T.TimestampType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("arbitrage_value", T.DoubleType()),
+    ]
+)
+
 #: Prediction table, one three-horizon row per ticker and run.
 PREDICTIONS = T.StructType(
     [

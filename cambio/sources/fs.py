@@ -33,3 +33,11 @@ def delete_at_end(spark: SparkSession, location: str) -> None:
     """Have the file system delete a folder of this run when the application ends."""
     fs, path = filesystem(spark, location)
     fs.deleteOnExit(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this run wrote its final name; fails if the name is taken."""
+    fs, path = filesystem(spark, source)
+    final = filesystem(spark, target)[1]
+    if fs.exists(final) or not fs.rename(path, final):
+        raise FileExistsError(target)

@@ -5,16 +5,15 @@ landing is dropped as late when it arrives more than ``lateness + grain`` after
 its bar starts, so once the stream has moved that far past a bar no version of it
 can come.  Each micro-batch then, in ``foreachBatch``:
 
-1. quarantines rejected and late landings with their reason;
+1. quarantines rejected and late landings with their reason, exactly once;
 2. keeps the earliest accepted landing per (ticker, time) within the batch;
-3. drops keys that an earlier batch already wrote, unless the new landing came at the
-   same instant with larger values (a join with the bar sink, pruned to the times this
-   batch can touch; readers then take the larger one);
-4. writes the new bars to ``<sink>/batch_id=<id>``, once (``write_batch_once``).
-
-Step 4 makes a replayed batch idempotent, and step 3 only looks at lower batch
-ids, so a restart from the checkpoint neither loses nor repeats a bar, and the
-result does not depend on where batch boundaries fall.
+3. drops bars that an earlier batch stored, unless the new landing came at the same
+   instant with larger values (readers then take the larger one);
+4. appends the new bars to their dates in the sink.
+
+Step 3 reads only the dates on which the batch has bars, and only rows of lower batch
+ids, so a replayed batch finds the same new bars as the first time.  The result does not
+depend on restarts or on where batch boundaries fall.
 """
 
 from __future__ import annotations
@@ -27,8 +26,9 @@ from pyspark.sql import types as T
 
 from cambio import schemas
 from cambio.operators.dedupe import first_landing
-from cambio.sources.fs import exists
 from cambio.sources.landing import normalize_bars, rejection_reason
+from cambio.sources.sinks import append_bars, read_partitioned
+from cambio.streaming.upkeep import read_touched_dates, write_batch_once
 
 
 def single_file_glob(path: str) -> str:
@@ -61,60 +61,43 @@ def late_condition(grain: timedelta, lateness: timedelta):
     )
 
 
-def write_batch_once(df: DataFrame, folder: str) -> None:
-    """Write one micro-batch's output to its own folder, exactly once.
+def timely_bars(landings: DataFrame, grain: timedelta, lateness: timedelta) -> DataFrame:
+    """Accepted landings that are not late, as bars."""
+    return normalize_bars(landings.where(rejection_reason().isNull() & ~late_condition(grain, lateness)))
 
-    A batch replayed after a restart recomputes the same rows, so a folder that is
-    already committed (``_SUCCESS``) is left as it is; an uncommitted attempt left
-    nothing visible, and the new attempt appends beside it.  Nothing is deleted.
-    """
-    if exists(df.sparkSession, f"{folder}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(folder)
+
+def quarantine_once(tagged: DataFrame, quarantine: str, batch_id: int) -> None:
+    """Keep a batch's landings that have a ``reason`` against them."""
+    write_batch_once(tagged.where(F.col("reason").isNotNull()), f"{quarantine}/batch_id={batch_id}")
+
+
+def new_bars(bars: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """The bars that no earlier batch stored, or only with smaller values of the same instant."""
+    written = read_touched_dates(bars.sparkSession, sink, SINK_SCHEMA, bars).where(F.col("batch_id") < F.lit(batch_id))
+    values = lambda prefix: F.struct(*[F.col(prefix + c) for c in schemas.VALUE_PRIORITY])
+    known = first_landing(written.select(*schemas.BAR_COLUMNS))
+    known = known.select("ticker", "time", *[F.col(c).alias(f"_{c}") for c in ("created_at", *schemas.VALUE_PRIORITY)])
+    better = (F.col("created_at") == F.col("_created_at")) & (values("") > values("_"))
+    return (
+        bars.join(known, ["ticker", "time"], "left")
+        .where(F.col("_created_at").isNull() | better)
+        .select(*schemas.BAR_COLUMNS)
+    )
 
 
 def ingest_batch(
-    batch: DataFrame, batch_id: int, sink: str, quarantine: str, grain: timedelta, lateness: timedelta
+    batch: DataFrame, batch_id: int, sink: str, quarantine: str, grain: timedelta, lateness: timedelta, after_batch=None
 ) -> None:
     """Process one micro-batch of landings (see the module docstring)."""
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        _ingest(spark, batch, batch_id, sink, quarantine, grain, lateness)
-    finally:
-        batch.unpersist()
-
-
-def _ingest(spark, batch, batch_id, sink, quarantine, grain, lateness) -> None:
-    tagged = batch.withColumn(
-        "reason",
-        F.coalesce(rejection_reason(), F.when(late_condition(grain, lateness), F.lit("late"))),
-    )
-    write_batch_once(tagged.where(F.col("reason").isNotNull()), f"{quarantine}/batch_id={batch_id}")
-    bars = first_landing(normalize_bars(tagged.where(F.col("reason").isNull()).drop("reason")))
-    if exists(spark, sink):
-        earliest = bars.agg(F.unix_micros(F.min("time"))).first()[0]
-        if earliest is None:
-            return
-        written = (
-            spark.read.schema(SINK_SCHEMA)
-            .parquet(sink)
-            .where(
-                (F.col("batch_id") < F.lit(batch_id))
-                & (F.col("time") >= F.timestamp_micros(F.lit(earliest)))
-            )
-            .select(*schemas.BAR_COLUMNS)
-        )
-        values = lambda prefix: F.struct(*[F.col(prefix + c) for c in schemas.VALUE_PRIORITY])
-        known = first_landing(written)
-        known = known.select("ticker", "time", *[F.col(c).alias(f"_{c}") for c in ("created_at", *schemas.VALUE_PRIORITY)])
-        better = (F.col("created_at") == F.col("_created_at")) & (values("") > values("_"))
-        bars = (
-            bars.join(known, ["ticker", "time"], "left")
-            .where(F.col("_created_at").isNull() | better)
-            .select(*schemas.BAR_COLUMNS)
-        )
-    write_batch_once(bars, f"{sink}/batch_id={batch_id}")
+    reason = F.coalesce(rejection_reason(), F.when(late_condition(grain, lateness), F.lit("late")))
+    tagged = batch.withColumn("reason", reason).persist()
+    quarantine_once(tagged, quarantine, batch_id)
+    bars = new_bars(first_landing(normalize_bars(tagged.where(F.col("reason").isNull()))), sink, batch_id).persist()
+    append_bars(bars.withColumn("batch_id", F.lit(batch_id).cast("long")), sink)
+    if after_batch is not None:
+        after_batch(bars, batch_id)
+    bars.unpersist()
+    tagged.unpersist()
 
 
 def stream_ingest(
@@ -129,16 +112,13 @@ def stream_ingest(
 ):
     """Start the ingest stream; returns the ``StreamingQuery``.
 
-    ``after_batch(batch_id)``, if given, runs once a batch's bars are written.
+    ``after_batch(bars, batch_id)``, if given, gets the new bars once they are stored.  A
+    replayed batch gets the same bars again.
     """
-
-    def run(df: DataFrame, bid: int) -> None:
-        ingest_batch(df, bid, sink, quarantine, grain, lateness)
-        if after_batch is not None:
-            after_batch(bid)
-
     return (
-        landings.writeStream.foreachBatch(run)
+        landings.writeStream.foreachBatch(
+            lambda df, batch_id: ingest_batch(df, batch_id, sink, quarantine, grain, lateness, after_batch)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -147,4 +127,4 @@ def stream_ingest(
 
 def read_bar_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The bars that the ingest stream has written, one per ticker and time."""
-    return first_landing(spark.read.schema(schemas.BARS).parquet(sink).select(*schemas.BAR_COLUMNS))
+    return first_landing(read_partitioned(spark, sink, schemas.BARS))

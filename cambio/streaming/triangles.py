@@ -1,137 +1,54 @@
-"""Live triangle tests over the stream of deduplicated minute bars.
+"""Live triangle tests: the cycles of every minute, kept up to date as its bars arrive.
 
-The input is the ingest sink read as a file stream: every (ticker, time) arrives
-exactly once, in landing order, and no bar arrives more than ``lateness + grain``
-after its time.  A watermark of that size on ``time`` therefore never drops a bar.
+Whenever the ingest stream has stored new bars, the minutes they belong to are tested again
+with all bars that they have by now.  A minute's rows are stored together, as the newest
+version of that minute, so a bar that arrives late or in a second, better version replaces
+what was said before.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cambio import schemas
-from cambio.functions.tickers import base_of, quote_of
-from cambio.streaming.ingest import SINK_SCHEMA
+from cambio.operators import aligned
+from cambio.operators.dedupe import first_landing
+from cambio.streaming.upkeep import newest_version, read_touched_dates, store_version
 
+#: Minutes as stored: all rows of a minute in one array.
+ROWS = "rows"
 
-def read_bar_stream(spark: SparkSession, sink: str) -> DataFrame:
-    """The ingest sink as a stream of bars."""
-    return spark.readStream.schema(SINK_SCHEMA).parquet(sink).select(*schemas.BAR_COLUMNS)
 
+def flagged_cycles(bars: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Cycles (smallest-code rotation) whose spread exceeds the threshold."""
+    flagged = aligned.filter_opportunities(aligned.complete_cycle_scan(bars, threshold))
+    return flagged.drop("arbitrage_result")
 
-def _delay(d: timedelta) -> str:
-    return f"{int(d.total_seconds())} seconds"
 
+def retest_minutes(sink: str, table: str, find: Callable[[DataFrame], DataFrame]):
+    """A callback for ``stream_ingest`` that tests the batch's minutes anew and stores the rows.
 
-def _legs(bars: DataFrame, alias: str, delay: timedelta) -> DataFrame:
-    return (
-        bars.where(F.col("closing_price").isNotNull())
-        .select(
-            F.col("ticker").alias(f"{alias}_ticker"),
-            base_of("ticker").alias(f"{alias}_base"),
-            quote_of("ticker").alias(f"{alias}_quote"),
-            F.col("time").alias(f"{alias}_time"),
-            F.col("closing_price").alias(f"{alias}_close"),
-        )
-        .withWatermark(f"{alias}_time", _delay(delay))
-    )
-
-
-def stream_opportunities(
-    x_bars: DataFrame, y_bars: DataFrame, z_bars: DataFrame, delay: timedelta, threshold: float = 0.01
-) -> DataFrame:
-    """Flagged cycles (smallest-code rotation) as soon as their third leg arrives.
-
-    Two chained stream-stream inner joins on exact time: state for a time is kept
-    until the watermark passes it, and each complete cycle is emitted exactly once.
+    ``find`` turns the bars of some minutes into rows with a ``time``.
     """
-    x = _legs(x_bars, "x", delay).where(F.col("x_base") < F.col("x_quote"))
-    y = _legs(y_bars, "y", delay)
-    z = _legs(z_bars, "z", delay)
-    xy = x.join(
-        y,
-        (F.col("x_quote") == F.col("y_base"))
-        & (F.col("x_time") == F.col("y_time"))
-        & (F.col("x_base") < F.col("y_quote")),
-    )
-    xyz = xy.join(
-        z,
-        (F.col("z_base") == F.col("y_quote"))
-        & (F.col("z_quote") == F.col("x_base"))
-        & (F.col("z_time") == F.col("x_time")),
-    )
-    spread = F.col("x_close") * F.col("y_close") * F.col("z_close") - F.lit(1.0)
-    return xyz.select(
-        F.col("x_time").alias("time"),
-        F.col("x_ticker").alias("ticker1"),
-        F.col("y_ticker").alias("ticker2"),
-        F.col("z_ticker").alias("ticker3"),
-        F.col("x_close").alias("rate1"),
-        F.col("y_close").alias("rate2"),
-        F.col("z_close").alias("rate3"),
-        spread.alias("spread"),
-    ).where(F.col("spread") > F.lit(threshold))
-
 
-def _cycles_in_row(legs: Column) -> Column:
-    """All complete cycles (a smallest) among one minute's legs, as (path, value) structs."""
-    return F.flatten(
-        F.transform(
-            F.filter(legs, lambda x: x["base"] < x["quote"]),
-            lambda x: F.flatten(
-                F.transform(
-                    F.filter(legs, lambda y: (y["base"] == x["quote"]) & (x["base"] < y["quote"])),
-                    lambda y: F.transform(
-                        F.filter(legs, lambda z: (z["base"] == y["quote"]) & (z["quote"] == x["base"])),
-                        lambda z: F.struct(
-                            F.concat_ws("->", x["base"], x["quote"], y["quote"], x["base"]).alias("path"),
-                            (x["close"] * y["close"] * z["close"]).alias("value"),
-                        ),
-                    ),
-                )
-            ),
-        )
-    )
+    def run(new: DataFrame, batch_id: int) -> None:
+        minutes = new.select("time").distinct().persist()
+        stored = read_touched_dates(new.sparkSession, sink, schemas.BARS, minutes)
+        bars = first_landing(stored.select(*schemas.BAR_COLUMNS).join(minutes, "time", "left_semi")).persist()
+        rows = find(bars)
+        packed = rows.groupBy("time").agg(F.collect_list(F.struct(*[c for c in rows.columns if c != "time"])).alias(ROWS))
+        store_version(minutes.join(packed, "time", "left"), table, batch_id)
+        bars.unpersist()
+        minutes.unpersist()
 
+    return run
 
-def _by_value_then_path(a: Column, b: Column) -> Column:
-    return (
-        F.when(a["value"] > b["value"], F.lit(-1))
-        .when(a["value"] < b["value"], F.lit(1))
-        .when(a["path"] < b["path"], F.lit(-1))
-        .when(a["path"] > b["path"], F.lit(1))
-        .otherwise(F.lit(0))
-    )
 
-
-def stream_top_arbitrage(bars: DataFrame, delay: timedelta, k: int = 3, grain: str = "1 minute") -> DataFrame:
-    """Top ``k`` complete cycles per minute, emitted once the watermark closes the minute.
-
-    A minute's legs are gathered by a windowed aggregation (one row per minute, at
-    most one leg per ticker), and cycles are formed and ranked inside that row, so
-    no per-minute sort or ranking window is needed on the stream.
-    """
-    legs = (
-        bars.where(F.col("closing_price").isNotNull())
-        .withWatermark("time", _delay(delay))
-        .groupBy(F.window("time", grain).alias("w"))
-        .agg(
-            F.collect_list(
-                F.struct(
-                    base_of("ticker").alias("base"),
-                    quote_of("ticker").alias("quote"),
-                    F.col("closing_price").alias("close"),
-                )
-            ).alias("legs")
-        )
-    )
-    top = F.slice(F.array_sort(_cycles_in_row(F.col("legs")), _by_value_then_path), 1, k)
-    return legs.select(F.col("w.start").alias("time"), F.posexplode(top).alias("i", "c")).select(
-        "time",
-        (F.col("i") + 1).cast("int").alias("rank"),
-        F.col("c.path").alias("path"),
-        F.col("c.value").alias("arbitrage_value"),
-    )
+def read_minutes(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of every minute as last tested; ``schema`` starts with ``time``."""
+    packed = T.StructType([schema["time"], T.StructField(ROWS, T.ArrayType(T.StructType(schema.fields[1:])))])
+    return newest_version(spark, table, packed, ["time"]).select("time", F.inline(ROWS))
