@@ -107,18 +107,17 @@ def complete_cycle_scan(current: DataFrame, threshold: float = 0.01, edges: Data
     ).withColumn("arbitrage_result", opportunity_label("spread", threshold))
 
 
+def top_cycles(current: DataFrame, k: int = 3, edges: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best complete cycles ``a, b, c`` at each time, with ``value`` and ``rank``."""
+    cc = complete_cycles(current, edges).select("time", "a", "b", "c", cycle_product("rate1", "rate2", "rate3").alias("value"))
+    w = Window.partitionBy("time").orderBy(F.desc("value"), "a", "b", "c")
+    return cc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def top_cycles_by_time(current: DataFrame, k: int = 3, edges: DataFrame | None = None) -> DataFrame:
     """The ``k`` best complete cycles at each time as four-stop paths."""
-    cc = complete_cycles(current, edges).select(
-        "time",
-        cycle_path("a", "b", "c").alias("path"),
-        cycle_product("rate1", "rate2", "rate3").alias("arbitrage_value"),
-    )
-    w = Window.partitionBy("time").orderBy(F.desc("arbitrage_value"), F.col("path"))
-    return (
-        cc.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("time", "rank", "path", "arbitrage_value")
+    return top_cycles(current, k, edges).select(
+        "time", "rank", cycle_path("a", "b", "c").alias("path"), F.col("value").alias("arbitrage_value")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cambio.functions.cycles import cycle_product, cycle_value, flow_step
 from cambio.functions.tickers import has_ticker_form, make_ticker
 from cambio.functions.timefmt import instant_col
-from cambio.operators import graph
+from cambio.operators import aligned, graph
 
 #: Decimal type for exact sums of prices (6 significant digits, any magnitude).
 EXACT = "decimal(38,18)"
@@ -202,6 +202,37 @@ def make_ticker_table(universe: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def daily_top_arbitrage(current: DataFrame, days: int = 2, k: int = 3) -> DataFrame:
+    """What ``top_arbitrage`` over the last ``days`` days says at the end of every day with a bar.
+
+    Each day's closes are summed up once per ticker, and these sums merge into the means of
+    every run whose window they lie in, so all runs together read the bars once.  Returns
+    the rankings with ``created_at``, the midnight that ends the day.
+    """
+    exact = F.col("closing_price").cast(EXACT)
+    per_day = (
+        current.groupBy("ticker", F.to_date("time").alias("day"))
+        .agg(F.sum(exact).alias("total"), F.count("closing_price").alias("n"))
+    )
+    runs = current.select(F.to_date("time").alias("run")).distinct()
+    in_window = F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("run")
+    rates = (
+        per_day.where(has_ticker_form("ticker") & (F.col("n") > 0))
+        .select("ticker", "total", "n", in_window)
+        .groupBy("ticker", "run")
+        .agg((F.sum("total").cast(EXACT) / F.sum("n")).cast("double").alias("closing_price"))
+        .join(runs, "run", "left_semi")
+        .select("ticker", F.date_add("run", 1).cast("timestamp").alias("time"), "closing_price")
+    )
+    return aligned.top_cycles(rates, k).select(
+        F.col("a").alias("ticker1"),
+        F.col("b").alias("ticker2"),
+        F.col("c").alias("ticker3"),
+        F.col("value").alias("arbitrage_value"),
+        F.col("time").alias("created_at"),
+    )
+
+
 def stamp(top: DataFrame, as_of) -> DataFrame:
     """Stamp every row of a ranking with one ``created_at`` (a datetime or a Column)."""
     return top.select(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cambio import schemas
 from cambio.operators import aligned, arbitrage, graph
 from cambio.operators.dedupe import dedupe_bars
-from cambio.plans.common import MINUTE_BARS, after_newest_bar, current_hourly, latest_write, stored_hourly
+from cambio.plans.common import MINUTE_BARS, after_newest_bar, current_history, current_hourly, latest_write, stored_hourly
 from cambio.session import run_folder, stage, use_utc
 from cambio.sources import sinks
 from cambio.sources.tables import scan_bars, table_path
@@ -28,12 +29,39 @@ def _universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(graph.currency_universe(stored_hourly(spark, data_dir)), "universe")
 
 
-def arbitrage_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 3) -> DataFrame:
-    """Rank cycles by product of mean rates and append the top ``k`` to the arbitrage table."""
+def arbitrage_snapshot(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 3, location: str | None = None
+) -> DataFrame:
+    """Rank cycles by product of mean rates and append the top ``k`` to the arbitrage table.
+
+    With a ``location``, rankings accumulate there, one per ``as_of``.
+    """
     as_of = as_of or latest_write(stored_hourly(spark, data_dir))
-    location = run_folder(spark, "arbitrage")
-    sinks.append_arbitrage(arbitrage.top_arbitrage(_rates(spark, data_dir), k), location, as_of)
-    return spark.read.schema(schemas.ARBITRAGE).parquet(location)
+    table = location or run_folder(spark, "arbitrage")
+    sinks.append_arbitrage(arbitrage.top_arbitrage(_rates(spark, data_dir), k), table, as_of)
+    return sinks.read_partitioned(spark, table, schemas.ARBITRAGE)
+
+
+def arbitrage_history(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None,
+    days: int = 2, k: int = 3, location: str | None = None,
+) -> DataFrame:
+    """The daily arbitrage job replayed over the stored history, all its runs in one table.
+
+    Runs every day with a bar, from ``start`` to ``end`` (both included) if given.  With a
+    ``location``, runs accumulate there, and a day that has been run is left as it is.
+    """
+    bars = current_history(spark, data_dir)
+    if start is not None:  # the first run also looks at the days before it
+        bars = bars.where(F.col("time") >= F.lit(start - timedelta(days=days - 1)).cast("timestamp"))
+    if end is not None:
+        bars = bars.where(F.col("time") < F.lit(end + timedelta(days=1)).cast("timestamp"))
+    runs = arbitrage.daily_top_arbitrage(stage(bars.select("ticker", "time", "closing_price"), "history"), days, k)
+    if start is not None:
+        runs = runs.where(F.col("created_at") > F.lit(start).cast("timestamp"))
+    table = location or run_folder(spark, "arbitrage_history")
+    sinks.append_missing(runs, table, "created_at")
+    return sinks.read_partitioned(spark, table, schemas.ARBITRAGE)
 
 
 def top_arbitrage_sorted_as_written(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

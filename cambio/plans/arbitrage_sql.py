@@ -212,3 +212,30 @@ FROM spreads s LEFT JOIN spreads l
   ON l.ticker1 = s.ticker1 AND l.ticker2 = s.ticker2 AND l.ticker3 = s.ticker3
   AND l.time = s.time + INTERVAL 1 MINUTE
 WHERE s.spread > 0.01 GROUP BY s.ticker1, s.ticker2, s.ticker3"""
+
+
+#: One run per date with a bar, over the two days that end with it.
+ARBITRAGE_HISTORY_SQL = """
+WITH current AS (
+  SELECT * FROM fx_hourly_history
+  QUALIFY row_number() OVER (
+    PARTITION BY ticker, time
+    ORDER BY created_at DESC, closing_price DESC NULLS LAST, volume DESC NULLS LAST,
+             avg_volume_weight DESC NULLS LAST, opening_price DESC NULLS LAST,
+             highest_price DESC NULLS LAST, lowest_price DESC NULLS LAST,
+             transactions DESC NULLS LAST) = 1
+), runs AS (
+  SELECT DISTINCT date_trunc('day', time) + INTERVAL 1 DAY AS as_of FROM current
+), rates AS (
+  SELECT as_of, ticker, substr(ticker, 3, 3) AS base, substr(ticker, 6, 3) AS quote, avg(closing_price) AS rate
+  FROM runs JOIN current ON time >= as_of - INTERVAL 2 DAY AND time < as_of
+  WHERE closing_price IS NOT NULL
+  GROUP BY as_of, ticker
+)
+SELECT x.base AS ticker1, x.quote AS ticker2, y.quote AS ticker3,
+       x.rate * y.rate * z.rate AS arbitrage_value, x.as_of AS created_at
+FROM rates x
+JOIN rates y ON y.as_of = x.as_of AND y.base = x.quote AND x.base < x.quote AND x.base < y.quote
+JOIN rates z ON z.as_of = x.as_of AND z.base = y.quote AND z.quote = x.base
+QUALIFY row_number() OVER (
+  PARTITION BY x.as_of ORDER BY x.rate * y.rate * z.rate DESC, ticker1, ticker2, ticker3) <= 3"""

@@ -29,6 +29,12 @@ def current_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_bars(stored_hourly(spark, data_dir))
 
 
+def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars of the long hourly history."""
+    use_utc(spark)
+    return dedupe_bars(scan_bars(spark, table_path(data_dir, HOURLY_HISTORY)))
+
+
 def minute_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return scan_landings(spark, table_path(data_dir, MINUTE_RAW))

@@ -12,6 +12,7 @@ from cambio import schemas
 from cambio.functions.tickers import split_ticker_columns
 from cambio.functions.timefmt import epoch_ms_to_time, iso_text, ts_lit, utc_date
 from cambio.operators import aligned, graph, ingest, resample
+from cambio.operators.dedupe import latest_landing
 from cambio.plans.common import current_hourly, hourly_landings, minute_landings, scalar, stored_hourly
 from cambio.session import run_folder, stage
 from cambio.sources import landing, sinks
@@ -71,13 +72,14 @@ def run_poll(
     """Quarantine rejects, append the poll's bars by UTC date, return the bar table.
 
     All rejected landings received by ``as_of`` go to quarantine, however short the
-    lookback.  With a ``location``, polls accumulate in one lasting table there.
+    lookback.  With a ``location``, polls accumulate in one lasting table there, which is
+    returned with the newest version of every bar.
     """
     folder = location or run_folder(spark, name)
     received = raw.where(F.col("received_at") <= ts_lit(as_of))
     sinks.write_quarantine(landing.reject_bad_rows(received)[1], f"{folder}/quarantine")
     sinks.append_bars(ingest.poll_bars(raw, as_of, lookback, same_day), f"{folder}/bars")
-    return sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS)
+    return latest_landing(sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS))
 
 
 def ingest_minute_poll(
@@ -109,13 +111,14 @@ def ingest_hourly_poll(
 
 def backfill_hourly(
     spark: SparkSession, data_dir: str, tickers: Sequence[str] = INGEST_TICKERS,
-    start: date = BACKFILL_START, end: date = BACKFILL_END,
+    start: date = BACKFILL_START, end: date = BACKFILL_END, location: str | None = None,
 ) -> DataFrame:
+    """Hourly history of ``tickers``; with a ``location``, backfills accumulate in one table there."""
     raw = hourly_landings(spark, data_dir)
-    folder = run_folder(spark, "backfill")
+    folder = location or run_folder(spark, "backfill")
     sinks.write_quarantine(landing.reject_bad_rows(raw)[1], f"{folder}/quarantine")
     sinks.append_bars(ingest.backfill_bars(raw, tickers, start, end), f"{folder}/bars")
-    return sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS)
+    return latest_landing(sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS))
 
 
 def upsert_hourly_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

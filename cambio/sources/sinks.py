@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.functions.timefmt import utc_date
-from cambio.sources.fs import exists, filesystem
+from cambio.sources.fs import exists, filesystem, rename
 
 
 def append_partitioned_by_date(df: DataFrame, location: str, time_col: str = "time") -> None:
@@ -37,10 +37,13 @@ def append_bars(bars: DataFrame, location: str) -> None:
 
 
 def append_arbitrage(top: DataFrame, location: str, as_of) -> None:
-    """Append a ranking to the arbitrage table, every row stamped with one ``created_at``."""
+    """Append a ranking to the arbitrage table, every row stamped with one ``created_at``.
+
+    A table that has a ranking of that instant is left as it is.
+    """
     from cambio.operators.arbitrage import stamp
 
-    append(stamp(top, as_of), location)
+    append_missing(stamp(top, as_of), location, "created_at")
 
 
 def append_predictions(preds: DataFrame, location: str) -> None:
@@ -48,17 +51,36 @@ def append_predictions(preds: DataFrame, location: str) -> None:
     append(preds.select("ticker", "price_1", "price_2", "price_3", "prediction_time", "bar_time"), location)
 
 
+def append_missing(df: DataFrame, location: str, key: str) -> None:
+    """Append the rows whose ``key`` the table doesn't have yet, all of them or none.
+
+    A repeated run therefore changes nothing, and one that was cut short leaves no part of
+    its rows behind that a repetition would take for the whole.
+    """
+    spark = df.sparkSession
+    if exists(spark, location):
+        known = spark.read.schema(df.schema).parquet(location).select(key).distinct()
+        df = df.join(known, key, "left_anti").select(*df.columns)
+    write_whole(df, f"{location}/run={uuid.uuid4().hex}")
+
+
+def write_whole(df: DataFrame, folder: str) -> None:
+    """Write a new folder that appears under its name once it is complete."""
+    root, _, name = folder.rstrip("/").rpartition("/")
+    draft = f"{root}/_{name}-{uuid.uuid4().hex}"  # readers skip names with an underscore
+    df.write.parquet(draft)
+    rename(df.sparkSession, draft, folder)
+
+
 def write_quarantine(rejected: DataFrame, location: str) -> None:
-    """Append rejected landings with their reason, partitioned by reason.
+    """Append the rejected landings that aren't in quarantine yet, partitioned by reason.
 
-    Landings received up to the newest one in quarantine were judged by an earlier run and
-    are left out, so that repeated runs over one history quarantine each landing once.
+    Landings are told apart by their whole content, and equal ones by their number, so each
+    is quarantined once, in whatever order they turn up.
     """
     spark = rejected.sparkSession
     if exists(spark, location):
-        newest = spark.read.schema(rejected.schema).parquet(location).agg(F.max("received_at")).first()[0]
-        if newest is not None:
-            rejected = rejected.where(F.col("received_at") > F.lit(newest))
+        rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(location).select(*rejected.columns))
     rejected.write.mode("append").partitionBy("reason").parquet(location)
 
 

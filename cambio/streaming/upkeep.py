@@ -9,7 +9,6 @@ ever deleted, and neither restarts nor batch boundaries show in a result.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,8 @@ from pyspark.sql import types as T
 
 from cambio.functions.timefmt import utc_date
 from cambio.operators.dedupe import keep_best
-from cambio.sources.fs import exists, rename
-from cambio.sources.sinks import append_partitioned_by_date, read_partitioned
+from cambio.sources.fs import exists
+from cambio.sources.sinks import append_partitioned_by_date, read_partitioned, write_whole
 
 VERSION = T.StructField("version", T.LongType())
 
@@ -50,10 +49,5 @@ def write_batch_once(df: DataFrame, folder: str) -> None:
     The folder appears under its name when it is complete, so a batch that was cut short
     leaves nothing that readers see, and a replayed one finds its work done.
     """
-    spark = df.sparkSession
-    if exists(spark, folder):
-        return
-    root, _, name = folder.rstrip("/").rpartition("/")
-    draft = f"{root}/_{name}-{uuid.uuid4().hex}"  # readers skip names with an underscore
-    df.write.parquet(draft)
-    rename(spark, draft, folder)
+    if not exists(df.sparkSession, folder):
+        write_whole(df, folder)

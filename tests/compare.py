@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["fx_minute_bars", "fx_minute_raw", "fx_hourly_raw", "fx_hourly_bars", "forecast_models"]
+TABLES = ["fx_minute_bars", "fx_minute_raw", "fx_hourly_raw", "fx_hourly_bars", "fx_hourly_history", "forecast_models"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cambio import schemas
-from cambio.plans import forecast, ingest
+from cambio.plans import arbitrage, forecast, ingest
 from cambio.sources.landing import reject_bad_rows
 from cambio.sources.tables import scan_landings
 from cambio.streaming import ingest as SI
@@ -95,3 +95,46 @@ def test_ties_do_not_depend_on_batches(spark, files):
             SI.read_landings(spark, f"{work}/landing"), f"{work}/bars", f"{work}/quarantine", f"{work}/ck", MINUTE, 5 * MINUTE
         ).awaitTermination()
     assert [r["closing_price"] for r in SI.read_bar_sink(spark, f"{work}/bars").collect()] == [2.0]
+
+
+def test_a_day_of_arbitrage_runs_once(spark, sf0001):
+    place = folder()
+    whole = arbitrage.arbitrage_history(spark, sf0001)
+    days = sorted({r[0] for r in whole.select(F.date_sub("created_at", 1)).distinct().collect()})
+    middle = days[len(days) // 2]
+    some = arbitrage.arbitrage_history(spark, sf0001, start=middle, end=middle, location=place)
+    assert {r[0] for r in some.select(F.date_sub("created_at", 1)).distinct().collect()} == {middle}
+    for _ in range(2):  # the rest of the days, then nothing new
+        every = arbitrage.arbitrage_history(spark, sf0001, location=place)
+        assert every.exceptAll(whole).isEmpty() and every.count() == whole.count()
+
+
+def test_snapshots_accumulate(spark, sf0001):
+    place = folder()
+    for hour in (1, 2, 2):
+        rows = arbitrage.arbitrage_snapshot(spark, sf0001, as_of=datetime(2024, 5, 10, hour), location=place)
+    assert rows.count() == 6 and rows.select("created_at").distinct().count() == 2
+
+
+def test_a_rejected_landing_that_turns_up_late_is_kept(spark):
+    """Also one that was received when others already in quarantine were."""
+    data, place = folder(), folder()
+    got = datetime(2024, 1, 1, 0, 1)
+    # Made-up landings with malformed tickers.
+    bad = lambda ticker: (ticker, 1.0, 1.0, 1.0, 1.0, 1.0, float("nan"), None, 1_704_067_200_000, got)
+    for rows in ([bad("EURUSD")] * 2, [bad("USD")], [bad("EURUSD")]):
+        spark.createDataFrame(rows, schemas.RAW_BARS).write.mode("append").parquet(f"{data}/fx_minute_raw.parquet")
+        for _ in range(2):
+            ingest.ingest_minute_poll(spark, data, location=place)
+    kept = spark.read.parquet(f"{place}/quarantine").groupBy("ticker").count().collect()
+    assert dict(kept) == {"EURUSD": 3, "USD": 1}
+
+
+def test_overlapping_polls_return_each_bar_once(spark, sf001):
+    last = ingest._default_poll_time(scan_landings(spark, f"{sf001}/fx_minute_raw.parquet"), MINUTE)
+    place = folder()
+    for at in (last - 2 * MINUTE, last, last):
+        both = ingest.ingest_minute_poll(spark, sf001, as_of=at, location=place)
+    assert both.count() == both.select("ticker", "time").distinct().count() > 0
+    newest = ingest.ingest_minute_poll(spark, sf001, as_of=last)
+    assert newest.exceptAll(both).isEmpty()
