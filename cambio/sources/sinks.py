@@ -26,11 +26,6 @@ def append_partitioned_by_date(df: DataFrame, location: str, time_col: str = "ti
     df.withColumn("date", utc_date(time_col)).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(location)
 
 
-def append(df: DataFrame, location: str) -> None:
-    """Plain append with no key check."""
-    df.write.mode("append").parquet(location)
-
-
 def append_bars(bars: DataFrame, location: str) -> None:
     """Append normalised bars to a bar table partitioned by UTC date; no key check."""
     append_partitioned_by_date(bars, location, "time")
@@ -47,8 +42,12 @@ def append_arbitrage(top: DataFrame, location: str, as_of) -> None:
 
 
 def append_predictions(preds: DataFrame, location: str) -> None:
-    """Append one three-horizon forecast row per ticker to the prediction table."""
-    append(preds.select("ticker", "price_1", "price_2", "price_3", "prediction_time", "bar_time"), location)
+    """Append one three-horizon forecast row per ticker to the prediction table.
+
+    A table that has forecasts of that ``prediction_time`` is left as it is.
+    """
+    rows = preds.select("ticker", "price_1", "price_2", "price_3", "prediction_time", "bar_time")
+    append_missing(rows, location, "prediction_time")
 
 
 def append_missing(df: DataFrame, location: str, key: str) -> None:
