@@ -42,6 +42,7 @@ CASES = {
     "filter_opportunities": (A.filter_opportunities, AS.FILTER_OPPORTUNITIES_SQL),
     "top_arbitrage_by_time": (A.top_arbitrage_by_time, AS.TOP_ARBITRAGE_BY_TIME_SQL),
     "arbitrage_series": (A.arbitrage_series, AS.ARBITRAGE_SERIES_SQL),
+    "arbitrage_history": (A.arbitrage_history, AS.ARBITRAGE_HISTORY_SQL),
     "arbitrage_persistence": (A.arbitrage_persistence, AS.ARBITRAGE_PERSISTENCE_SQL),
     "arbitrage_backtest": (A.arbitrage_backtest, AS.ARBITRAGE_BACKTEST_SQL),
     "distinct_tickers": (I.distinct_tickers, IS.DISTINCT_TICKERS_SQL),
@@ -67,7 +68,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name", ["arbitrage_backtest", "arbitrage_persistence", "dedupe_bars", "triangle_opportunity_scan", "resample_bars", "reject_bad_rows"])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, name):
     import os
 
