@@ -31,7 +31,7 @@ ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "gpt": "assi
 LEGAL = {("start", "system"), ("start", "user"), ("system", "user"), ("user", "assistant"), ("assistant", "user")}
 MERGE, INSERT, RELABEL, NAME_UNKNOWN = 1, 2, 3, 1
 
-#: Turn numbers in one part of a conversation.
+#: Turns in one part of a conversation, which one task works on.
 PART_TURNS = 4096
 OPEN, CLOSE, JOINT = "<|im_start|>{}\n", "<|im_end|>\n", "\n\n"
 
@@ -173,25 +173,26 @@ def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Repair the roles of every conversation and render it.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns a row per
-    conversation and ``part`` of it: the numbers of turns and of each repair, their cost, and ``text``.
-    Conversations whose turn numbers stay below ``part_turns`` have one part; the parts of
-    longer ones, joined in order, are their text.  Turns without a number come last, those
-    with equal numbers by role and text, and none is dropped.  A null text is empty.  Turns
-    without a ``conv_id`` are one conversation.
+    conversation: the numbers of turns and of each repair, their cost, and ``text``.  Turns
+    without a number come last, those with equal numbers by role and text, and none is
+    dropped.  A null text is empty.  Turns without a ``conv_id`` are one conversation.
     """
-    unnumbered = 1 << 50
-    parts = stage(
+    # Sorted by range, even one conversation with most of the turns is spread over many tasks.
+    ordered = stage(
         turns.select(
             F.col("conv_id").cast("long").alias("conv_id"),
-            F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(unnumbered)).cast("long").alias("part"),
-            F.struct(
-                F.col("turn").cast("long").alias("turn"),
-                role_number(F.col("role")).alias("role"),
-                F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-            ).alias("said"),
+            F.col("turn").cast("long").alias("turn"),
+            role_number(F.col("role")).alias("role"),
+            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+            F.monotonically_increasing_id().alias("serial"),
         )
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("said")).alias("said"))
+        .orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text", "serial")
+        .select("conv_id", "role", "text", F.monotonically_increasing_id().alias("at")),
+        "chat_turns",
+    )
+    parts = stage(
+        ordered.groupBy("conv_id", F.expr(f"at DIV {part_turns}").alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("said"))
         .select("conv_id", "part", F.col("said.role").alias("roles"), F.col("said.text").alias("texts")),
         "chat_parts",
     )
@@ -204,7 +205,7 @@ def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         .select(F.col("conv_id").alias("of"), F.inline("ways"))
         .withColumnRenamed("part", "of_part")
     )
-    return (
+    rendered = (
         parts.join(ways, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
         .select("conv_id", "part", "roles", "texts", "enter", "leave", "last")
         .mapInArrow(
@@ -212,6 +213,11 @@ def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
             "conv_id long, part long, n_turns long, merged long, relabelled long, inserted long, cost long, text string",
         )
     )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text")))
+    return rendered.groupBy("conv_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_turns", "merged", "relabelled", "inserted", "cost")],
+        F.array_join(in_order["text"], "").alias("text"),
+    )
 
 
 def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """URL filtering by fixed host and path rules, extended by a learned tree of path templates.
 
-Each host has a tree of templates over the first segments of its paths.  Level by level:
+Each host has a tree of templates over the segments of its paths.  Level by level, to the end
+of the longest path:
 
 * segments that are plainly identifiers (numbers, hashes, dates, file names with them) and
   rare ones become wildcards;
@@ -32,8 +33,6 @@ RULES: list[tuple[str, str]] = [
     ("block", "net/fr/"),
 ]
 
-#: Segments of a path that templates look at; what follows is one trailing wildcard.
-LEVELS = 3
 #: Urls that a segment needs to stay a branch of its own.
 MIN_URLS = 20
 #: Labels of which a template's smoothed purity always includes as many accepted ones.
@@ -42,6 +41,8 @@ PRIOR_LABELS = 2.0
 REJECT_SHARE = 0.8
 #: Standard errors by which a branch must differ from an even share to merge by its labels.
 SURE = 2.0
+#: Urls that a branch needs for its labels to be sure of anything.
+LEAST_URLS = int(SURE**2) + 1
 
 _IDENTIFIER = r"^[^a-zA-Z]*[0-9][^a-zA-Z]*(\.[a-zA-Z0-9]+)?$|^(?=.*[0-9])[0-9a-fA-F-]{8,}(\.[a-zA-Z0-9]+)?$"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,17 +70,19 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return (rule, verdict) if rules else (F.lit(None).cast("string"), F.lit(None).cast("string"))
 
 
-def templates(urls: DataFrame, levels: int = LEVELS, min_urls: int = MIN_URLS) -> DataFrame:
+def templates(urls: DataFrame, min_urls: int = MIN_URLS) -> DataFrame:
     """Add ``template`` to rows with ``host``, ``path`` and ``rejected`` (true, false or null).
 
-    Only counts per branch are joined back, one level at a time.
+    Only counts per branch are joined back, one level at a time.  Rows leave the tree at the
+    end of their path, or where so few urls are left on their branch that all further
+    segments can only become wildcards.
     """
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    out = urls.withColumn("_segments", segments).withColumn("template", F.lit(""))
-    for level in range(levels):
-        segment = F.get("_segments", F.lit(level))
+    left = urls.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
+    left, done = stage(left, "url_segments"), []
+    while not left.isEmpty():
+        segment = F.get("_segments", F.lit(0))
         # A null segment is the end of the path, which is a branch like any other.
-        out = out.withColumn(
+        named = left.withColumn(
             "_segment",
             F.when(segment.isNull(), "").when(segment.rlike(_IDENTIFIER), "*").otherwise(segment),
         )
@@ -88,10 +91,11 @@ def templates(urls: DataFrame, levels: int = LEVELS, min_urls: int = MIN_URLS) -
         share = F.coalesce(F.col("_bad") / F.nullif(F.col("_labels"), F.lit(0)), F.lit(0.5))
         doubt = F.lit(SURE / 2) / F.sqrt(F.greatest(F.col("_labels"), F.lit(1)))
         branches = (
-            out.groupBy(*key)
+            named.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("_urls"), labels.alias("_labels"), bad.alias("_bad"))
             .select(
                 *key,
+                "_urls",
                 F.when(F.col("_segment").isin("", "*"), F.col("_segment"))
                 .when(share - doubt > 0.5, "{rejected}")
                 .when(share + doubt < 0.5, "{accepted}")
@@ -100,13 +104,26 @@ def templates(urls: DataFrame, levels: int = LEVELS, min_urls: int = MIN_URLS) -
                 .alias("_branch"),
             )
         )
-        out = stage(
-            out.join(branches, key)
-            .withColumn("template", F.concat("template", F.lit("/"), "_branch"))
-            .drop("_segment", "_branch"),
+        sizes = branches.groupBy("host", "template", "_branch").agg(F.sum("_urls").alias("_together"))
+        branches = branches.drop("_urls").join(sizes, ["host", "template", "_branch"])
+        # From a branch that is too small on, every segment is a wildcard up to the path's end.
+        small = F.col("_together") < min(min_urls, LEAST_URLS)
+        rest = F.slice("_segments", 2, F.greatest(F.size("_segments") - 1, F.lit(0)))
+        wild = F.concat(F.repeat(F.lit("/*"), F.size(rest)), F.lit("/"))
+        ended = F.col("_segment") == ""
+        level = stage(
+            named.join(branches, key)
+            .withColumn("template", F.concat("template", F.lit("/"), "_branch", F.when(small & ~ended, wild).otherwise("")))
+            .withColumn("_segments", F.when(small | ended, F.lit(None)).otherwise(rest))
+            .drop("_segment", "_branch", "_together"),
             "url_templates",
         )
-    return out.drop("_segments")
+        done.append(level.where(F.col("_segments").isNull()).drop("_segments"))
+        left = level.where(F.col("_segments").isNotNull())
+    out = done[0] if done else left.drop("_segments")
+    for level in done[1:]:
+        out = out.unionByName(level)
+    return out
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
