@@ -19,10 +19,23 @@ from cambio.llm.tables import read
 from cambio.session import stage
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Every document in one column ``doc``, so that no name of its own can clash."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose id is in ``chosen``; a missing id matches a missing one."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+    ids = chosen.select("doc_id").distinct()
+    return _whole(docs).join(ids, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("doc.*")
+
+
+def _one_of_each(docs: DataFrame) -> DataFrame:
+    """One row of each id and text; only ids that occur more than once are compared."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+    single = _whole(docs).join(repeated, same, "left_anti").select("doc.*")
+    return single.unionByName(_only(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,8 +44,8 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text: the one with the largest id."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """One document of each text: the one with the largest id, and one row of it."""
+    return _one_of_each(_only(docs, exact_duplicates(docs).where("kept")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,14 +56,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for."""
-    taken = (
-        mix_sources(document_sizes(docs))
-        .where("copies > 0")
-        .groupBy(F.col("doc_id").alias("taken_id"))
-        .agg(F.max("copies").alias("taken_copies"))
-    )
-    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("taken_copies"))).alias("taken_copy")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*docs.columns, times).drop("taken_copy")
+    taken = mix_sources(document_sizes(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return _whole(docs).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).select("doc", times).select("doc.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
