@@ -132,15 +132,29 @@ def complete_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def target_stats(examples: DataFrame, n_out: int = N_OUT) -> DataFrame:
-    """Per ticker: example count, and mean and sample deviation of each horizon's target."""
-    return examples.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n_examples"),
-        F.array(*[F.avg(F.col("target")[h]) for h in range(n_out)]).alias("target_mean"),
-        F.array(*[F.stddev_samp(F.col("target")[h]) for h in range(n_out)]).alias("target_sd"),
+def horizon_stats(rows: DataFrame, n: str, n_in: int = N_IN, n_out: int = N_OUT) -> DataFrame:
+    """Per ticker: mean and sample deviation of each horizon's target over its first ``n`` examples.
+
+    ``rows`` are numbered series rows that carry the column ``n``.  Example ``k`` is row
+    ``k + n_in``, so its target at horizon ``h`` is the close of row ``k + n_in + h``, and no
+    windows need to be built.
+    """
+    target = lambda h: F.when(
+        F.col("_rn").between(F.lit(n_in + 1 + h), F.col(n) + F.lit(n_in + h)), F.col("closing_price")
+    )
+    return rows.groupBy("ticker").agg(
+        F.array(*[F.avg(target(h)) for h in range(1, n_out + 1)]).alias("target_mean"),
+        F.array(*[F.stddev_samp(target(h)) for h in range(1, n_out + 1)]).alias("target_sd"),
     )
 
 
+def target_stats(series: DataFrame) -> DataFrame:
+    """Per ticker: example count, and mean and sample deviation of each horizon's target."""
+    counts = window_row_counts(series).where("n_complete > 0").select("ticker", F.col("n_complete").alias("n_examples"))
+    rows = number_series(series.select("ticker", "time", "closing_price")).join(counts, "ticker")
+    return counts.join(horizon_stats(rows, "n_examples"), "ticker")
+
+
 def standardize_targets(examples: DataFrame, stats: DataFrame, n_out: int = N_OUT) -> DataFrame:
     """Add ``target_scaled``: each horizon z-scored with its own statistics."""
     j = examples.join(stats.select("ticker", "target_mean", "target_sd"), "ticker")
@@ -173,13 +187,13 @@ def training_set(current: DataFrame, block_rows: int = S.DEFAULT_BLOCK_ROWS, sta
     """The whole feature pipeline for every ticker.
 
     Features are scaled with statistics over the full series, lags and leads are
-    attached, incomplete windows dropped, and targets scaled per horizon.  The
-    series and the examples each feed two branches; ``stage(df, name)`` may
-    materialise them (``cambio.session.stage``) so neither branch recomputes them.
+    attached, incomplete windows dropped, and targets scaled per horizon.  The series
+    feeds several branches; ``stage(df, name)`` may materialise it
+    (``cambio.session.stage``) so that none of them recomputes it.
     """
     ser = stage(feature_series(current), "series")
     scaled = standardize_features(ser, feature_stats(ser))
-    examples = stage(complete_windows(windowed(scaled, block_rows=block_rows)), "examples")
-    return standardize_targets(examples, target_stats(examples)).select(
+    examples = complete_windows(windowed(scaled, block_rows=block_rows))
+    return standardize_targets(examples, target_stats(ser)).select(
         "ticker", "time", "sequence", "target", "target_scaled"
     )

@@ -41,8 +41,7 @@ def window_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = FT.complete_windows(FT.windowed(_scaled(spark, data_dir)))
-    return FT.target_stats(examples)
+    return FT.target_stats(_series(spark, data_dir))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,5 @@ def training_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the training set, then read the CSV files back with a declared schema."""
-    location = run_folder(spark, "training_csv")
-    training_csv.export_training_csv(training_set(spark, data_dir), location)
-    return training_csv.read_training_csv(spark, location)
+    """The exported training set, as its CSV files say."""
+    return training_set_export(spark, data_dir)

@@ -200,11 +200,10 @@ def test_window_counts_stats_and_sequences(spark):
 
 
 def test_target_stats_on_ramp(spark):
-    examples = features.training_set(_ramp(spark))
-    st = features.target_stats(examples).first()
+    st = features.target_stats(features.feature_series(_ramp(spark))).first()
     assert st["target_mean"] == pytest.approx([27.0, 28.0, 29.0])
     assert st["target_sd"] == pytest.approx([1.0, 1.0, 1.0])
-    scaled = sorted(tuple(r["target_scaled"]) for r in examples.collect())
+    scaled = sorted(tuple(r["target_scaled"]) for r in features.training_set(_ramp(spark)).collect())
     assert scaled[0] == pytest.approx((-1.0, -1.0, -1.0)) and scaled[2] == pytest.approx((1.0, 1.0, 1.0))
 
 
