@@ -37,7 +37,9 @@ SPARE = 4
 #: The sieve has this many bits per range, and at most 2**MAX_BITS (32 MB) in all.
 RANGE_BITS, MAX_BITS = 17, 28
 #: Phrase hashes that a task holds before it sums them up.
-HELD = 6_000_000
+HELD = 4_000_000
+#: Bytes of text that a task works on at a time; its arrays take some thirty times as much.
+TEXT_BYTES = 1 << 20
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -98,29 +100,34 @@ def summaries(range_bits: int, longest: int):
     The first ``range_bits`` bits of a hash name its range, the next 32 are its key there.
     """
 
-    def summary(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate(held) >> np.uint64(32 - range_bits)
-        keys, counts = np.unique(keys, return_counts=True)
-        ranges = (keys >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        rows = []
-        for lo, hi in zip(starts, [*starts[1:], len(keys)]):
+    def summary(keys: np.ndarray) -> pa.RecordBatch:
+        keys >>= np.uint64(32 - range_bits)
+        keys.sort()  # in place, and range by range from here: this is a worker's largest array
+        rows, lo = [], 0
+        while lo < len(keys):
+            number = int(keys[lo]) >> 32
+            hi = int(np.searchsorted(keys, np.uint64((number + 1) << 32)))
             own = (keys[lo:hi] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            rows.append((int(ranges[lo]), int(counts[lo:hi].sum()), pack(np.diff(own, prepend=0)), pack(counts[lo:hi])))
+            own, counts = np.unique(own, return_counts=True)
+            rows.append((number, hi - lo, pack(np.diff(own, prepend=0)), pack(counts)))
+            lo = hi
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SUMMARY)], schema=_SUMMARY)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in pieces(batches):
+        held, n = np.empty(HELD, dtype=np.uint64), 0
+        for batch in pieces(batches, most=TEXT_BYTES):
             found = Phrases(batch.column("text"))
             for length in range(1, longest + 1):
-                held.append(found.of_length(length)[0])
-                n += len(held[-1])
-            if n >= HELD:
-                yield summary(held)
-                held, n = [], 0
+                hashes = found.of_length(length)[0]
+                for at in range(0, len(hashes), HELD):
+                    part = hashes[at : at + HELD]
+                    if n + len(part) > HELD:
+                        yield summary(held[:n])
+                        n = 0
+                    held[n : n + len(part)] = part
+                    n += len(part)
         if n:
-            yield summary(held)
+            yield summary(held[:n])
 
     return run
 
@@ -198,7 +205,7 @@ def count_marked(sieved, bits: int, longest: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = sieved.value
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=TEXT_BYTES):
             found = Phrases(batch.column("text"))
             langs = batch.column("lang").dictionary_encode()
             code = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)[found.owner]
