@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cambio.functions.cycles import cycle_path, cycle_product, opportunity_label, spread
+from cambio.functions.tickers import base_of, is_pair_ticker, make_ticker, quote_of
 from cambio.operators import graph
 from cambio.operators.series import number_rows
 from cambio.session import stage
@@ -188,3 +189,55 @@ def delayed_returns(scan: DataFrame, delay: timedelta = timedelta(minutes=1)) ->
             F.count_if(F.col("gain") > 0).alias("profitable"),
         )
     )
+
+
+_QUOTES = "array<struct<base:string,quote:string,close:double,implied:double>>"
+
+
+def mispriced_quotes(current: DataFrame, limit: float = 0.01, least_routes: int = 3) -> DataFrame:
+    """Closes further than ``limit`` from what the other pairs of the same time imply.
+
+    The routes of a pair are its inverse and every way through a third currency.  Their median
+    is the implied rate, so a single bad quote moves no rate but its own.  Pairs with fewer than
+    ``least_routes`` routes are not judged.  A time's bars are moved once, and its routes, whose
+    number depends on the currencies alone, are formed and grouped where they are.
+    """
+    priced = is_pair_ticker("ticker") & (F.col("closing_price") > 0) & (F.col("closing_price") < float("inf"))
+    legs = current.where(priced).select(
+        "time", base_of().alias("base"), quote_of().alias("quote"), F.col("closing_price").alias("close")
+    )
+    from_base = legs.repartition("time").groupBy("time", "base").agg(
+        F.map_from_entries(F.collect_list(F.struct("quote", "close"))).alias("onward")
+    )
+    at_time = from_base.groupBy("time").agg(F.map_from_entries(F.collect_list(F.struct("base", "onward"))).alias("rates"))
+
+    def quotes(base, leg):
+        """A leg as itself, as the inverse of its opposite, and as the first half of longer routes."""
+        none = F.lit(None).cast("double")
+        own = F.struct(base.alias("base"), leg["key"].alias("quote"), leg["value"].alias("close"), none.alias("implied"))
+        opposite = F.struct(leg["key"].alias("base"), base.alias("quote"), none.alias("close"), (1 / leg["value"]).alias("implied"))
+        onward = F.filter(F.map_entries(F.try_element_at("rates", leg["key"])), lambda second: second["key"] != base)
+        through = F.transform(onward, lambda second: F.struct(
+            base.alias("base"), second["key"].alias("quote"), none.alias("close"), (leg["value"] * second["value"]).alias("implied")
+        ))
+        return F.concat(F.array(own, opposite), F.coalesce(through, F.array().cast(_QUOTES)))
+
+    every = F.flatten(F.transform(F.map_entries("rates"), lambda row: F.flatten(
+        F.transform(F.map_entries(row["value"]), lambda leg: quotes(row["key"], leg))
+    )))
+    judged = at_time.select("time", F.inline(every)).groupBy("time", "base", "quote").agg(
+        F.max("close").alias("closing_price"), F.sort_array(F.collect_list("implied")).alias("routes")
+    )
+    n = F.size("routes")
+    middle = (F.get("routes", F.floor((n - 1) / 2).cast("int")) + F.get("routes", F.floor(n / 2).cast("int"))) / 2
+    # An implied rate can be too small for a double; any close is then far above it.
+    gap = F.coalesce(F.try_divide("closing_price", "implied_rate"), F.lit(float("inf"))) - 1
+    return (
+        judged.where(F.col("closing_price").isNotNull() & (n >= least_routes))
+        .select(
+            make_ticker(F.col("base"), F.col("quote")).alias("ticker"), "time", "closing_price",
+            middle.alias("implied_rate"), n.cast("bigint").alias("n_routes"),
+        )
+        .withColumn("gap", gap)
+        .where(F.abs("gap") > limit)
+    )

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cambio import schemas
 from cambio.functions.timefmt import as_utc, ts_lit, utc_date
 from cambio.operators.dedupe import keep_best, latest_landing, newest_first
 from cambio.operators.filters import filter_recent
@@ -75,3 +76,26 @@ def merge_bars(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """
     candidates = stored.unionByName(normalize_bars(accepted(raw)))
     return keep_best(candidates, ["ticker", "time"], newest_first("created_at"))
+
+
+def poll_coverage(raw: DataFrame, grain: timedelta, lookback: timedelta) -> DataFrame:
+    """What polls at every whole ``grain`` make of the landed bars, one row per ticker.
+
+    A bar is seen by the polls from its landing until ``lookback`` after its start.  So it is
+    stored if it had landed by the last of these, in the newest version landed by then, and
+    outdated if a later landing changed a value.  No poll needs to be run to know that.
+    """
+    step = int(grain / timedelta(microseconds=1))
+    visible_until = F.unix_micros(F.col("time") + F.lit(lookback))
+    in_time = F.unix_micros("created_at") <= visible_until - visible_until % F.lit(step)
+    version = F.struct("created_at", *schemas.VALUE_PRIORITY)
+    bars = normalize_bars(accepted(raw)).groupBy("ticker", "time").agg(
+        F.max(version).alias("newest"), F.max(F.when(in_time, version)).alias("polled")
+    )
+    values = [F.col(c).dropFields("created_at") for c in ("newest", "polled")]
+    return bars.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count("polled").alias("stored"),
+        F.count_if(F.col("polled").isNull()).alias("lost"),
+        F.count_if(F.col("polled").isNotNull() & ~values[0].eqNullSafe(values[1])).alias("outdated"),
+    )

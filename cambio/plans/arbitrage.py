@@ -159,3 +159,9 @@ def arbitrage_backtest(
 ) -> DataFrame:
     """Whether flagged cycles could have been traded: their returns at the closes ``delay`` later."""
     return aligned.delayed_returns(stage(_minute_cycles(spark, data_dir, threshold), "minute_cycles"), delay)
+
+
+def mispriced_quotes(spark: SparkSession, data_dir: str, limit: float = 0.01) -> DataFrame:
+    """The quotes behind flagged triangles: stored minute closes that all other pairs contradict."""
+    use_utc(spark)
+    return aligned.mispriced_quotes(dedupe_bars(scan_bars(spark, table_path(data_dir, MINUTE_BARS))), limit)

@@ -239,3 +239,31 @@ JOIN rates y ON y.as_of = x.as_of AND y.base = x.quote AND x.base < x.quote AND
 JOIN rates z ON z.as_of = x.as_of AND z.base = y.quote AND z.quote = x.base
 QUALIFY row_number() OVER (
   PARTITION BY x.as_of ORDER BY x.rate * y.rate * z.rate DESC, ticker1, ticker2, ticker3) <= 3"""
+
+
+#: Minute closes against the median of their inverse and of all routes through a third currency.
+MISPRICED_QUOTES_SQL = """
+WITH legs AS (
+  SELECT ticker, time, closing_price, substr(ticker, 3, 3) AS base, substr(ticker, 6, 3) AS quote
+  FROM (
+    SELECT * FROM fx_minute_bars
+    QUALIFY row_number() OVER (
+      PARTITION BY ticker, time
+      ORDER BY created_at DESC, closing_price DESC NULLS LAST, volume DESC NULLS LAST,
+               avg_volume_weight DESC NULLS LAST, opening_price DESC NULLS LAST,
+               highest_price DESC NULLS LAST, lowest_price DESC NULLS LAST,
+               transactions DESC NULLS LAST) = 1
+  )
+  WHERE regexp_full_match(ticker, 'C:[A-Z]{6}') AND substr(ticker, 3, 3) <> substr(ticker, 6, 3)
+    AND closing_price > 0 AND isfinite(closing_price)
+), routes AS (
+  SELECT time, quote AS base, base AS quote, 1 / closing_price AS rate FROM legs
+  UNION ALL
+  SELECT x.time, x.base, y.quote, x.closing_price * y.closing_price
+  FROM legs x JOIN legs y ON y.time = x.time AND y.base = x.quote AND y.quote <> x.base
+), implied AS (
+  SELECT time, base, quote, median(rate) AS implied_rate, count(*) AS n_routes FROM routes GROUP BY ALL
+)
+SELECT ticker, time, closing_price, implied_rate, n_routes, closing_price / implied_rate - 1 AS gap
+FROM legs JOIN implied USING (time, base, quote)
+WHERE n_routes >= 3 AND abs(closing_price / implied_rate - 1) > 0.01"""

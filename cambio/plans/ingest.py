@@ -121,13 +121,18 @@ def backfill_hourly(
     return latest_landing(sinks.read_partitioned(spark, f"{folder}/bars", schemas.BARS))
 
 
-def upsert_hourly_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge all hourly landings into the stored table and publish the result atomically.
+def upsert_hourly_bars(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Merge the hourly landings into the stored table and publish the result atomically.
 
     With a ``location``, the table lasts there: the first run starts from the stored bars,
-    later ones from the table that the last run published.
+    later ones from the table that the last run published.  With ``as_of``, landings received
+    after it are left for a later run.
     """
     raw = hourly_landings(spark, data_dir)
+    if as_of is not None:
+        raw = raw.where(F.col("received_at") <= ts_lit(as_of))
     folder = location or run_folder(spark, "hourly_upsert")
     table = f"{folder}/hourly_bars"
     stored = (
@@ -160,3 +165,17 @@ def hourly_minute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_spread_stats(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
     """How often each cycle is complete at a minute, how far it strays, how often it fires."""
     return aligned.cycle_spread_stats(minute_triangle_scan(spark, data_dir, threshold))
+
+
+def poll_coverage(
+    spark: SparkSession, data_dir: str, minute_lookback: timedelta = 5 * MINUTE, hourly_lookback: timedelta = HOUR
+) -> DataFrame:
+    """Audit of both polls: how many landed bars they store, miss, or keep in an outdated version."""
+    feeds = [
+        ("minute", minute_landings(spark, data_dir), MINUTE, minute_lookback),
+        ("hourly", hourly_landings(spark, data_dir), HOUR, hourly_lookback),
+    ]
+    minute, hourly = (
+        ingest.poll_coverage(raw, grain, lookback).select(F.lit(feed).alias("feed"), "*") for feed, raw, grain, lookback in feeds
+    )
+    return minute.unionByName(hourly)

@@ -145,3 +145,28 @@ WITH scan AS ({MINUTE_TRIANGLE_SCAN_SQL})
 SELECT ticker1, ticker2, ticker3, count(*) AS n_complete, avg(spread) AS mean_spread,
        max(spread) AS max_spread, count_if(arbitrage_result = 'Opportunity') AS n_opportunities
 FROM scan GROUP BY ticker1, ticker2, ticker3"""
+
+
+def _coverage(feed: str, table: str, grain: str, lookback: str) -> str:
+    """Runs every poll that could see a landing, and keeps what the last one returned."""
+    return f"""
+SELECT '{feed}' AS feed, n.ticker, count(*) AS bars, count(s.ticker) AS stored,
+       count(*) - count(s.ticker) AS lost,
+       count_if(s.ticker IS NOT NULL AND (
+         n.closing_price IS DISTINCT FROM s.closing_price OR n.volume IS DISTINCT FROM s.volume
+         OR n.avg_volume_weight IS DISTINCT FROM s.avg_volume_weight
+         OR n.opening_price IS DISTINCT FROM s.opening_price OR n.highest_price IS DISTINCT FROM s.highest_price
+         OR n.lowest_price IS DISTINCT FROM s.lowest_price OR n.transactions IS DISTINCT FROM s.transactions)) AS outdated
+FROM ({_latest(f"({_NORMALIZED} FROM {table} WHERE ({_REASON}) IS NULL)")}) n
+LEFT JOIN (
+  SELECT * FROM (
+    SELECT *, unnest(generate_series(date_trunc('{grain}', time), time + INTERVAL {lookback}, INTERVAL 1 {grain})) AS poll
+    FROM ({_NORMALIZED} FROM {table} WHERE ({_REASON}) IS NULL)
+  ) WHERE poll >= created_at
+  QUALIFY row_number() OVER (PARTITION BY ticker, time {_LATEST_ORDER.replace("ORDER BY", "ORDER BY poll DESC,")}) = 1
+) s ON s.ticker = n.ticker AND s.time = n.time
+GROUP BY n.ticker"""
+
+
+POLL_COVERAGE_SQL = f"""{_coverage("minute", "fx_minute_raw", "MINUTE", "5 MINUTE")}
+UNION ALL {_coverage("hourly", "fx_hourly_raw", "HOUR", "1 HOUR")}"""

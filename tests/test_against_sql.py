@@ -45,6 +45,7 @@ CASES = {
     "arbitrage_history": (A.arbitrage_history, AS.ARBITRAGE_HISTORY_SQL),
     "arbitrage_persistence": (A.arbitrage_persistence, AS.ARBITRAGE_PERSISTENCE_SQL),
     "arbitrage_backtest": (A.arbitrage_backtest, AS.ARBITRAGE_BACKTEST_SQL),
+    "mispriced_quotes": (A.mispriced_quotes, AS.MISPRICED_QUOTES_SQL),
     "distinct_tickers": (I.distinct_tickers, IS.DISTINCT_TICKERS_SQL),
     "split_ticker": (I.split_ticker, IS.SPLIT_TICKER_SQL),
     "epoch_to_time": (I.epoch_to_time, IS.EPOCH_TO_TIME_SQL),
@@ -58,6 +59,7 @@ CASES = {
     "resample_bars": (I.resample_bars, IS.RESAMPLE_BARS_SQL),
     "minute_triangle_scan": (I.minute_triangle_scan, IS.MINUTE_TRIANGLE_SCAN_SQL),
     "hourly_minute_consistency": (I.hourly_minute_consistency, IS.HOURLY_MINUTE_CONSISTENCY_SQL),
+    "poll_coverage": (I.poll_coverage, IS.POLL_COVERAGE_SQL),
     "cycle_spread_stats": (I.cycle_spread_stats, IS.CYCLE_SPREAD_STATS_SQL),
 }
 
