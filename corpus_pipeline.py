@@ -16,7 +16,10 @@ from cambio.llm.mixing import document_sizes, mix_sources
 from cambio.llm.packing import pack_documents
 from cambio.llm.quality_rules import judge
 from cambio.llm.tables import read
-from cambio.session import stage
+from cambio.session import broadcast_if_small, stage
+
+#: Up to this many document ids are broadcast, some 16 MB.
+BROADCAST_IDS = 1_000_000
 
 
 def _whole(docs: DataFrame) -> DataFrame:
@@ -30,22 +33,21 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _whole(docs).join(ids, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("doc.*")
 
 
-def _one_of_each(docs: DataFrame) -> DataFrame:
-    """One row of each id and text; only ids that occur more than once are compared."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
-    single = _whole(docs).join(repeated, same, "left_anti").select("doc.*")
-    return single.unionByName(_only(docs, repeated).dropDuplicates(["doc_id", "text"]))
-
-
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the rules learned from ``labels``."""
     return _only(docs, judge(docs, read(spark, data_dir, "labels")).where("kept"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text: the one with the largest id, and one row of it."""
-    return _one_of_each(_only(docs, exact_duplicates(docs).where("kept")))
+    """One document of each text: the one with the largest id, and one row of it.
+
+    Only rows whose id occurs more than once are compared by text.  Few do as a rule, and then
+    their ids are broadcast, so that the texts are shuffled once.
+    """
+    rows = exact_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    chosen = stage(rows.where("kept"), "chosen_ids")
+    repeated = _only(docs, broadcast_if_small(chosen.where("n > 1"), BROADCAST_IDS))
+    return _only(docs, chosen.where("n = 1")).unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
