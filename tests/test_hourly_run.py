@@ -47,19 +47,20 @@ def test_a_run_equals_its_separate_jobs_on_the_merged_bars(spark, sf001):
     assert {r["run_time"] for r in got} == {as_of}
 
 
-def test_runs_repeat_and_follow_each_other(spark, sf0001):
-    last = hourly._last_landing(spark, sf0001)
+def test_runs_repeat_and_follow_each_other(spark, sf001):
+    last = hourly._last_landing(spark, sf001)
     place, once = folder(), folder()
-    hourly.hourly_run(spark, sf0001, as_of=last - timedelta(days=20), location=place)
-    first = rows(hourly.hourly_run(spark, sf0001, location=place))
+    hourly.hourly_run(spark, sf001, as_of=last - timedelta(days=20), location=place)
+    first = rows(hourly.hourly_run(spark, sf001, location=place))
+    assert {r[0] for r in first} == {"arbitrage", "forecast"}
     before = tables(spark, place)
-    assert rows(hourly.hourly_run(spark, sf0001, location=place)) == first
+    assert rows(hourly.hourly_run(spark, sf001, location=place)) == first
     assert tables(spark, place) == before
-    hourly.hourly_run(spark, sf0001, location=once)
+    hourly.hourly_run(spark, sf001, location=once)
     assert tables(spark, once)[:2] == before[:2]
 
 
-def test_a_broken_run_is_completed(spark, sf0001, monkeypatch):
+def test_a_broken_run_is_completed(spark, sf001, monkeypatch):
     place = folder()
 
     def lost(*_):
@@ -68,8 +69,8 @@ def test_a_broken_run_is_completed(spark, sf0001, monkeypatch):
     with monkeypatch.context() as broken:
         broken.setattr(sinks, "append_predictions", lost)
         with pytest.raises(RuntimeError):
-            hourly.hourly_run(spark, sf0001, location=place)
-    assert rows(hourly.hourly_run(spark, sf0001, location=place)) == rows(hourly.hourly_run(spark, sf0001))
+            hourly.hourly_run(spark, sf001, location=place)
+    assert rows(hourly.hourly_run(spark, sf001, location=place)) == rows(hourly.hourly_run(spark, sf001))
 
 
 def test_one_bad_quote_is_named_alone(spark):
