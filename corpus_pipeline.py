@@ -18,7 +18,7 @@ from cambio.llm.quality_rules import judge
 from cambio.llm.tables import read
 from cambio.session import broadcast_if_small, stage
 
-#: Up to this many document ids are broadcast, some 16 MB.
+#: Up to this many document ids are broadcast, so that texts stay where they are.
 BROADCAST_IDS = 1_000_000
 
 
@@ -28,25 +28,27 @@ def _whole(docs: DataFrame) -> DataFrame:
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is in ``chosen``; a missing id matches a missing one."""
-    ids = chosen.select("doc_id").distinct()
+    """The documents whose id is in ``chosen``; a missing id matches a missing one.
+
+    Texts are shuffled only where the ids are too many to broadcast.
+    """
+    ids = broadcast_if_small(stage(chosen.select("doc_id").distinct(), "chosen_ids"), BROADCAST_IDS)
     return _whole(docs).join(ids, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("doc.*")
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the rules learned from ``labels``."""
-    return _only(docs, judge(docs, read(spark, data_dir, "labels")).where("kept"))
+    return judge(docs, read(spark, data_dir, "labels"), whole=True).where("kept").select("doc.*")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text: the one with the largest id, and one row of it.
 
-    Only rows whose id occurs more than once are compared by text.  Few do as a rule, and then
-    their ids are broadcast, so that the texts are shuffled once.
+    Only rows whose id occurs more than once are compared by text.
     """
     rows = exact_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    chosen = stage(rows.where("kept"), "chosen_ids")
-    repeated = _only(docs, broadcast_if_small(chosen.where("n > 1"), BROADCAST_IDS))
+    chosen = stage(rows.where("kept"), "kept_ids")
+    repeated = _only(docs, chosen.where("n > 1"))
     return _only(docs, chosen.where("n = 1")).unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
@@ -59,6 +61,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for."""
     taken = mix_sources(document_sizes(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = broadcast_if_small(stage(taken, "taken_ids"), BROADCAST_IDS)
     times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
     return _whole(docs).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).select("doc", times).select("doc.*")
 
